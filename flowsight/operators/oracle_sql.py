@@ -172,3 +172,208 @@ FROM f LEFT JOIN d ON f.dk = d.dk LEFT JOIN s ON f.sk = s.sk
 
 ENRICH_FLOWS_SQL = enrich_sql("src_ip_int", "dst_ip_int")
 ENRICH_FLOWS_BY_ADDRESS_SQL = enrich_sql("sourceIPAddress", "destinationIPAddress")
+
+
+def _num(c: str) -> str:
+    return f"coalesce(CAST({c} AS DOUBLE), 0.0)"
+
+
+def _per(a: str, b: str) -> str:
+    return f"({_num(a)} / ({_num(b)} + 1.0))"
+
+
+def _i(cond: str) -> str:
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
+
+
+RATE_FEATURES_SQL = f"""
+SELECT {_ID}, {_per('octetTotalCount', 'packetTotalCount')} AS avg_packet_size,
+       {_per('packetTotalCount', 'flowDurationMilliseconds')} * 1000 AS packets_per_second,
+       {_per('octetTotalCount', 'flowDurationMilliseconds')} * 1000 AS bytes_per_second
+FROM flows
+"""
+
+_SYN, _ACK, _RST = (has_flag_sql("_tcpFlags", x) for x in "SAR")
+
+FLAG_INDICATORS_SQL = f"""
+SELECT {_ID}, {_i(_SYN)} AS has_syn, {_i(_RST)} AS has_rst,
+       {_i(f'{_SYN} AND NOT {_ACK}')} AS is_syn_only
+FROM flows
+"""
+
+PORT_INDICATORS_SQL = f"""
+SELECT {_ID}, {_i("coalesce(destinationTransportPort, 0) < 1024")} AS is_well_known_port,
+       {_i("coalesce(destinationTransportPort, 0) IN (80, 443)")} AS is_http_port,
+       {_i("coalesce(destinationTransportPort, 0) = 22")} AS is_ssh_port
+FROM flows
+"""
+
+PROTOCOL_INDICATORS_SQL = f"""
+SELECT {_ID}, {_i("coalesce(protocolIdentifier = 6, false)")} AS is_tcp,
+       {_i("coalesce(protocolIdentifier = 17, false)")} AS is_udp,
+       {_i("coalesce(protocolIdentifier = 1, false)")} AS is_icmp
+FROM flows
+"""
+
+INTENSITY_RATIOS_SQL = f"""
+SELECT {_ID}, {_per('unique_dst_per_src', 'total_packets_from_src')} AS dst_per_src_ratio,
+       {_per('unique_src_per_dst', 'total_packets_to_dst')} AS src_per_dst_ratio
+FROM ({ENRICH_FLOWS_SQL})
+"""
+
+_AGG = ["unique_dst_per_src", "unique_src_per_dst", "dst_port_diversity",
+        "total_packets_from_src", "total_bytes_from_src", "total_packets_to_dst",
+        "total_bytes_to_dst", "src_scan_reputation", "c3_dst_port_diversity", "c3_flow_count",
+        "c3_successful_conns", "c3_failed_conns", "c3_port_diversity_ratio", "c3_failure_ratio",
+        "c4_flows_from_src", "c4_long_flows_from_src", "c4_big_payload_flows_from_src",
+        "c4_long_ratio_src", "c4_big_payload_ratio_src"]
+
+
+def feature_matrix_sql(source: str, extra: str = "") -> str:
+    """The feature matrix over an enriched relation, optionally with extra columns."""
+    agg = ", ".join(f"{_num(c)} AS {c}" for c in _AGG)
+    port = _num("destinationTransportPort")
+    return f"""
+SELECT flowStartMilliseconds, sourceIPAddress, destinationIPAddress,
+       {_num('sourceTransportPort')} AS sourceTransportPort,
+       {port} AS destinationTransportPort,
+       {_num('flowDurationMilliseconds')} AS flowDurationMilliseconds,
+       {_num('packetTotalCount')} AS packetTotalCount, {_num('octetTotalCount')} AS octetTotalCount,
+       {_num('protocolIdentifier')} AS protocolIdentifier, {agg},
+       {_per('octetTotalCount', 'packetTotalCount')} AS avg_packet_size,
+       {_per('packetTotalCount', 'flowDurationMilliseconds')} * 1000 AS packets_per_second,
+       {_per('octetTotalCount', 'flowDurationMilliseconds')} * 1000 AS bytes_per_second,
+       {_per('unique_dst_per_src', 'total_packets_from_src')} AS dst_per_src_ratio,
+       {_per('unique_src_per_dst', 'total_packets_to_dst')} AS src_per_dst_ratio,
+       {_i(_SYN)}::DOUBLE AS has_syn, {_i(_RST)}::DOUBLE AS has_rst,
+       {_i(f'{_SYN} AND NOT {_ACK}')}::DOUBLE AS is_syn_only,
+       {_i(f'{port} < 1024')}::DOUBLE AS is_well_known_port,
+       {_i(f'{port} IN (80, 443)')}::DOUBLE AS is_http_port,
+       {_i(f'{port} = 22')}::DOUBLE AS is_ssh_port,
+       {_i("coalesce(protocolIdentifier = 6, false)")}::DOUBLE AS is_tcp,
+       {_i("coalesce(protocolIdentifier = 17, false)")}::DOUBLE AS is_udp,
+       {_i("coalesce(protocolIdentifier = 1, false)")}::DOUBLE AS is_icmp{extra}
+FROM ({source})
+"""
+
+
+FEATURE_MATRIX_SQL = feature_matrix_sql(ENRICH_FLOWS_SQL)
+
+SYN_PROBE_SQL = """
+SELECT * FROM flows
+WHERE flowDurationMilliseconds = 0 AND packetTotalCount = 1 AND octetTotalCount = 44
+  AND protocolIdentifier = 6 AND _tcpFlags = 'S'
+"""
+
+_KEYS = "SELECT * FROM flow_keys"
+
+
+def _groups_sql(keys: list[str], value: str, name: str) -> str:
+    cols = ", ".join(keys)
+    notnull = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    return (f"SELECT {cols}, count(DISTINCT {value}) AS {name} FROM flow_keys "
+            f"WHERE {notnull} GROUP BY {cols}")
+
+
+_FLOOD_G = _groups_sql(["destinationIPAddress"], "sourceIPAddress", "distinctSourceCount")
+_HORIZ_G = _groups_sql(["sourceIPAddress", "destinationTransportPort"], "destinationIPAddress",
+                       "distinctDestCount")
+_VERT_G = _groups_sql(["sourceIPAddress", "destinationIPAddress"], "destinationTransportPort",
+                      "distinctDestPortCount")
+
+DETECT_FLOOD_SQL = f"""
+WITH g AS ({_FLOOD_G}),
+t AS (SELECT avg(distinctSourceCount) + 35 * stddev_samp(distinctSourceCount) AS th FROM g),
+hit AS (SELECT destinationIPAddress FROM g, t WHERE distinctSourceCount > th)
+SELECT k.flowStartMilliseconds, k.sourceIPAddress, k.destinationIPAddress,
+       k.sourceTransportPort, k.destinationTransportPort,
+       CASE WHEN hit.destinationIPAddress IS NULL THEN 0 ELSE 1 END AS Binary_Label,
+       CASE WHEN hit.destinationIPAddress IS NULL THEN '' ELSE 'C1' END AS prediction
+FROM flow_keys k LEFT JOIN hit ON k.destinationIPAddress = hit.destinationIPAddress
+"""
+
+
+def _scan_sql(groups: str, keys: str, column: str, k: float) -> str:
+    return f"""
+WITH g AS ({groups}),
+t AS (SELECT avg({column}) AS m, avg({column}) + {k} * stddev_samp({column}) AS th FROM g),
+f AS (SELECT {keys}, {column}, m AS mean, th AS threshold FROM g, t WHERE {column} > th)
+SELECT *, (SELECT coalesce(sum({column}), 0) FROM f)::BIGINT AS flagged_sum FROM f
+"""
+
+
+DETECT_HORIZONTAL_SCAN_SQL = _scan_sql(_HORIZ_G, "sourceIPAddress, destinationTransportPort",
+                                       "distinctDestCount", 1)
+DETECT_VERTICAL_SCAN_SQL = _scan_sql(_VERT_G, "sourceIPAddress, destinationIPAddress",
+                                     "distinctDestPortCount", 50)
+
+
+def _summary_sql(name: str, groups: str, column: str, k: float) -> str:
+    return f"""
+SELECT '{name}' AS detector, {float(k)}::DOUBLE AS k, count(*) AS groups, avg({column}) AS mean,
+       max(th) AS threshold, count(*) FILTER (WHERE {column} > th) AS flagged,
+       coalesce(sum({column}) FILTER (WHERE {column} > th), 0)::BIGINT AS flagged_sum
+FROM ({groups}) g,
+     (SELECT avg({column}) + {k} * stddev_samp({column}) AS th FROM ({groups})) t
+"""
+
+
+DETECTOR_SUMMARY_SQL = " UNION ALL ".join([
+    _summary_sql("flood", _FLOOD_G, "distinctSourceCount", 35),
+    _summary_sql("horizontal_scan", _HORIZ_G, "distinctDestCount", 1),
+    _summary_sql("vertical_scan", _VERT_G, "distinctDestPortCount", 50)])
+
+PREVIEW_FLOWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY flowStartMilliseconds, sourceIPAddress,
+         destinationIPAddress, sourceTransportPort NULLS FIRST,
+         destinationTransportPort NULLS FIRST) AS INTEGER) AS rank, *
+FROM ({DETECT_FLOOD_SQL})
+ORDER BY flowStartMilliseconds, sourceIPAddress, destinationIPAddress,
+         sourceTransportPort NULLS FIRST, destinationTransportPort NULLS FIRST
+LIMIT 10
+"""
+
+JOIN_LABELS_SQL = """
+SELECT f.*, l.Attack_Type_enc
+FROM flows f JOIN flow_labels l
+  ON f.flowStartMilliseconds IS NOT DISTINCT FROM l.flowStartMilliseconds
+ AND f.sourceIPAddress IS NOT DISTINCT FROM l.sourceIPAddress
+ AND f.destinationIPAddress IS NOT DISTINCT FROM l.destinationIPAddress
+ AND f.sourceTransportPort IS NOT DISTINCT FROM l.sourceTransportPort
+ AND f.destinationTransportPort IS NOT DISTINCT FROM l.destinationTransportPort
+"""
+
+_RELABELED = f"""
+WITH j AS ({JOIN_LABELS_SQL}),
+p AS (SELECT sourceIPAddress AS ps, destinationIPAddress AS pd FROM j
+      GROUP BY 1, 2 HAVING count(DISTINCT destinationTransportPort) >= 50 AND count(*) >= 50)
+SELECT j.*, j.Attack_Type_enc AS label_before,
+       CASE WHEN p.ps IS NOT NULL AND coalesce(flowDurationMilliseconds = 0
+              AND packetTotalCount = 1 AND octetTotalCount = 44 AND protocolIdentifier = 6
+              AND _tcpFlags = 'S', false) THEN 'C3' ELSE j.Attack_Type_enc END AS label_after
+FROM j LEFT JOIN p ON j.sourceIPAddress = p.ps AND j.destinationIPAddress = p.pd
+"""
+
+RELABEL_VERTICAL_SCANS_SQL = f"SELECT {_ID}, label_before, label_after FROM ({_RELABELED})"
+
+_CODE = ("CASE {c} WHEN 'Normal' THEN 0 WHEN 'C1' THEN 1 WHEN 'C2' THEN 2 WHEN 'C3' THEN 3 "
+         "WHEN 'C4' THEN 4 WHEN 'C5' THEN 5 WHEN 'C6' THEN 6 WHEN 'C7' THEN 7 WHEN 'C8' THEN 8 END")
+
+ENCODE_LABELS_SQL = f"""
+SELECT {_ID}, Attack_Type_enc, CAST({_CODE.format(c='Attack_Type_enc')} AS INTEGER) AS label_code
+FROM flow_labels
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT Attack_Type_enc AS class, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, Attack_Type_enc NULLS FIRST) AS INTEGER)
+         AS rank
+FROM flow_labels GROUP BY Attack_Type_enc
+"""
+
+DATASET_SUMMARY_SQL = f"""
+SELECT 'flows' AS dataset, count(*) AS n_rows, 11 AS n_columns FROM flows
+UNION ALL SELECT 'flow_labels', count(*), 6 FROM flow_labels
+UNION ALL SELECT 'flow_keys', count(*), 5 FROM flow_keys
+UNION ALL SELECT 'labelled_flows', count(*), 12 FROM ({JOIN_LABELS_SQL})
+"""
