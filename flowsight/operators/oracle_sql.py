@@ -377,3 +377,135 @@ UNION ALL SELECT 'flow_labels', count(*), 6 FROM flow_labels
 UNION ALL SELECT 'flow_keys', count(*), 5 FROM flow_keys
 UNION ALL SELECT 'labelled_flows', count(*), 12 FROM ({JOIN_LABELS_SQL})
 """
+
+
+# --- packets: conversations, sessions, flows and windows ----------------------
+
+_KEYED_PACKETS = """
+SELECT *,
+  CASE WHEN sf THEN sourceIPAddress ELSE destinationIPAddress END AS ka,
+  coalesce(CASE WHEN sf THEN sourceTransportPort ELSE destinationTransportPort END, -1) AS kpa,
+  CASE WHEN sf THEN destinationIPAddress ELSE sourceIPAddress END AS kb,
+  coalesce(CASE WHEN sf THEN destinationTransportPort ELSE sourceTransportPort END, -1) AS kpb
+FROM (SELECT *, (sourceIPAddress < destinationIPAddress) OR (sourceIPAddress = destinationIPAddress
+        AND (sourceTransportPort IS NULL OR (destinationTransportPort IS NOT NULL
+             AND sourceTransportPort <= destinationTransportPort))) AS sf
+      FROM packets)
+"""
+
+CONVERSATION_KEY_SQL = f"""
+SELECT packet_id,
+  CASE WHEN sf THEN sourceIPAddress ELSE destinationIPAddress END AS end_a_address,
+  CASE WHEN sf THEN sourceTransportPort ELSE destinationTransportPort END AS end_a_port,
+  CASE WHEN sf THEN destinationIPAddress ELSE sourceIPAddress END AS end_b_address,
+  CASE WHEN sf THEN destinationTransportPort ELSE sourceTransportPort END AS end_b_port
+FROM ({_KEYED_PACKETS})
+"""
+
+_K = "ka, kpa, kb, kpb"
+_KJ = "{a}.ka = {b}.ka AND {a}.kpa = {b}.kpa AND {a}.kb = {b}.kb AND {a}.kpb = {b}.kpb"
+
+_SESSIONS = f"""
+SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1000000 THEN 1 ELSE 0 END) OVER (
+            PARTITION BY {_K} ORDER BY ts_ms, packet_id ROWS UNBOUNDED PRECEDING) AS sess
+FROM (SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY {_K} ORDER BY ts_ms, packet_id) AS gap
+      FROM ({_KEYED_PACKETS}))
+"""
+
+SPLIT_IDLE_SQL = f"""
+SELECT packet_id, min(ts_ms) OVER (PARTITION BY {_K}, sess) AS session_start_ms
+FROM ({_SESSIONS})
+"""
+
+_ASSIGNED = f"""
+WITH RECURSIVE s AS ({_SESSIONS}),
+d AS (SELECT DISTINCT {_K}, sess, ts_ms, ts_ms + 1000000 AS lim FROM s),
+nx AS MATERIALIZED (SELECT a.ka, a.kpa, a.kb, a.kpb, a.sess, a.ts_ms AS t, b.ts_ms AS nxt
+       FROM d a ASOF LEFT JOIN d b ON {_KJ.format(a='a', b='b')} AND a.sess = b.sess
+                                      AND a.lim < b.ts_ms),
+c AS (SELECT {_K}, sess, min(ts_ms) AS start FROM d GROUP BY {_K}, sess
+      UNION ALL
+      SELECT c.ka, c.kpa, c.kb, c.kpb, c.sess, nx.nxt FROM c JOIN nx
+        ON {_KJ.format(a='c', b='nx')} AND c.sess = nx.sess AND c.start = nx.t
+      WHERE nx.nxt IS NOT NULL)
+SELECT s.*, c.start AS flow_start
+FROM s ASOF JOIN (SELECT * FROM c) c ON {_KJ.format(a='s', b='c')} AND s.sess = c.sess AND s.ts_ms >= c.start
+"""
+
+SPLIT_ACTIVE_SQL = f"SELECT packet_id, flow_start AS flow_start_ms FROM ({_ASSIGNED})"
+
+_MASK = " + ".join(f"CASE WHEN {has_flag_sql('_tcpFlags', ch)} THEN {1 << i} ELSE 0 END"
+                   for i, ch in enumerate("FSRPAU"))
+_UNION = "concat(" + ", ".join(f"CASE WHEN (m & {1 << i}) <> 0 THEN '{ch}' ELSE '' END"
+                               for i, ch in enumerate("FSRPAU")) + ")"
+
+
+def _flow_records_sql(flags: str) -> str:
+    flag_col = (f"nullif({_UNION}, '')" if flags == "union" else "first_flags")
+    return f"""
+SELECT start AS flowStartMilliseconds, fin AS flowEndMilliseconds,
+       fin - start AS flowDurationMilliseconds, src AS sourceIPAddress,
+       dst AS destinationIPAddress, sport AS sourceTransportPort,
+       dport AS destinationTransportPort, pkts AS packetTotalCount, bytes AS octetTotalCount,
+       proto AS protocolIdentifier, {flag_col} AS _tcpFlags
+FROM (SELECT min(ts_ms) AS start, max(ts_ms) AS fin, count(*) AS pkts,
+             sum(octetTotalCount)::BIGINT AS bytes, bit_or({_MASK}) AS m,
+             first(sourceIPAddress ORDER BY ts_ms, packet_id) AS src,
+             first(destinationIPAddress ORDER BY ts_ms, packet_id) AS dst,
+             first(sourceTransportPort ORDER BY ts_ms, packet_id) AS sport,
+             first(destinationTransportPort ORDER BY ts_ms, packet_id) AS dport,
+             first(protocolIdentifier ORDER BY ts_ms, packet_id) AS proto,
+             first(_tcpFlags ORDER BY ts_ms, packet_id) AS first_flags
+      FROM ({_ASSIGNED}) GROUP BY {_K}, flow_start)
+"""
+
+
+FLOW_RECORDS_SQL = _flow_records_sql("union")
+FLOW_RECORDS_FIRST_FLAGS_SQL = _flow_records_sql("first")
+FLOW_KEYS_FROM_PACKETS_SQL = f"""
+SELECT flowStartMilliseconds, sourceIPAddress, destinationIPAddress, sourceTransportPort,
+       destinationTransportPort FROM ({FLOW_RECORDS_SQL})
+"""
+
+_PROFILE_FIELDS = ["sourceIPAddress", "sourceTransportPort", "destinationTransportPort",
+                   "protocolIdentifier", "ipTTL", "_tcpFlags", "octetTotalCount"]
+
+DESTINATION_WINDOWS_SQL = """
+SELECT floor(min(ts_ms) / 1000)::BIGINT AS flowStartSeconds, destinationIPAddress,
+       count(*) AS packetTotalCount
+FROM packets GROUP BY destinationIPAddress, floor(ts_ms / 10000)
+"""
+
+WINDOW_DISTINCT_SQL = (
+    "SELECT floor(min(ts_ms) / 1000)::BIGINT AS flowStartSeconds, destinationIPAddress, "
+    + ", ".join(f"count(DISTINCT {f}) AS distinct_{f}" for f in _PROFILE_FIELDS)
+    + " FROM packets GROUP BY destinationIPAddress, floor(ts_ms / 10000)")
+
+
+def _mode_sql(with_distinct: bool) -> str:
+    parts = []
+    for i, f in enumerate(_PROFILE_FIELDS):
+        parts.append(f"""
+m{i} AS (SELECT d, w, arg_min(v, (-n, v)) AS mode_{f}, max(n) AS modeCount_{f}
+         FROM (SELECT destinationIPAddress AS d, floor(ts_ms / 10000) AS w, {f} AS v,
+                      count(*) AS n
+               FROM packets WHERE {f} IS NOT NULL GROUP BY 1, 2, 3) GROUP BY d, w)""")
+    base = ("g AS (SELECT destinationIPAddress AS d, floor(ts_ms / 10000) AS w, "
+            "floor(min(ts_ms) / 1000)::BIGINT AS flowStartSeconds, count(*) AS packetTotalCount"
+            + "".join(f", count(DISTINCT {f}) AS distinct_{f}" for f in _PROFILE_FIELDS)
+            + " FROM packets GROUP BY 1, 2)")
+    cols = ["g.flowStartSeconds", "g.d AS destinationIPAddress"]
+    for i, f in enumerate(_PROFILE_FIELDS):
+        if with_distinct:
+            cols.append(f"g.distinct_{f}")
+        cols += [f"m{i}.mode_{f}", f"coalesce(m{i}.modeCount_{f}, 0) AS modeCount_{f}"]
+    if with_distinct:
+        cols.append("g.packetTotalCount")
+    joins = " ".join(f"LEFT JOIN m{i} ON g.d = m{i}.d AND g.w = m{i}.w"
+                     for i in range(len(_PROFILE_FIELDS)))
+    return ("WITH " + base + "," + ",".join(parts) + " SELECT " + ", ".join(cols)
+            + " FROM g " + joins)
+
+
+WINDOW_MODE_SQL = _mode_sql(False)
+DESTINATION_PROFILE_SQL = _mode_sql(True)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions import ip_to_int, tcp_flags
-from flowsight.operators import detectors, enrich, features, labels, stats
+from flowsight.operators import assembly, detectors, enrich, features, labels, profile, stats
 from flowsight.schemas import DST, FLAGS, IDENTITY, LABEL, SRC
 from flowsight.tables import read_table
 
@@ -171,3 +171,65 @@ def run_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.dataset_summary({
         "flows": flows, "flow_labels": lab, "flow_keys": keys,
         "labelled_flows": labels.join_labels(lab, flows)})
+
+
+# --- packets ----------------------------------------------------------------------
+
+def _packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "packets")
+
+
+def run_conversation_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.conversation_key(_packets(spark, data_dir)).select(
+        "packet_id", "end_a_address", "end_a_port", "end_b_address", "end_b_port")
+
+
+def run_split_idle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.split_idle(_packets(spark, data_dir))
+
+
+def run_split_active(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.split_active(_packets(spark, data_dir))
+
+
+def run_flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.flow_records(_packets(spark, data_dir))
+
+
+def run_flow_records_first_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.flow_records(_packets(spark, data_dir), flags="first")
+
+
+def run_flow_keys_from_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.flow_keys(_packets(spark, data_dir))
+
+
+# The destination-window spec of the flow exporter, as data: distinct, mode
+# and mode count of seven packet fields per destination and 10-second window.
+DESTINATION_WINDOW_SPEC = {
+    "features": ["flowStartSeconds", "destinationIPAddress"]
+    + [{op: [f]} for f in profile.PROFILE_FIELDS for op in ("distinct", "mode", "modeCount")]
+    + ["packetTotalCount"],
+    "bidirectional": True, "active_timeout": 1000, "idle_timeout": 1000,
+    "key_features": ["destinationIPAddress", "__timeWindow10s"],
+}
+
+
+def run_aggregate_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.aggregate_flows(_packets(spark, data_dir), DESTINATION_WINDOW_SPEC)
+
+
+def run_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.destination_windows(_packets(spark, data_dir))
+
+
+def run_window_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.window_distinct(_packets(spark, data_dir))
+
+
+def run_window_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.window_mode(_packets(spark, data_dir))
+
+
+def run_destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.destination_profile(_packets(spark, data_dir))
