@@ -34,7 +34,7 @@ _SERVICE_DEFAULTS = ["c4_flows_from_src", "c4_long_flows_from_src",
                      "c4_big_payload_ratio_src"]
 
 
-def enrich_flows(flows: DataFrame, host_key: str = "int") -> DataFrame:
+def enrich_flows(flows: DataFrame, host_key: str = "int", keep: list[str] = ()) -> DataFrame:
     """Every flow with helper flags and the statistics of its hosts and host pair.
 
     Keeps every row and the 11 flow columns unchanged.  Statistics come from
@@ -42,14 +42,15 @@ def enrich_flows(flows: DataFrame, host_key: str = "int") -> DataFrame:
     service-port counts into one aggregation, saving a join) and by host
     pair.  A flow whose host has no statistics (possible only when a key is
     NULL) gets 1 for distinct counts, its own packets and bytes for totals
-    and 0 for pair and service columns.
+    and 0 for pair and service columns.  Columns named in ``keep`` ride
+    along unchanged after the enriched columns.
 
     The three joins shuffle the flows by destination, source and pair; the
     statistics have one row per key, so adaptive execution broadcasts them
     when they are small and splits the flow side of a skewed host otherwise.
     """
     src, dst = host_keys(host_key)
-    base = service_flags(connection_flags(with_host_ints(flows.select(*FLOW_COLUMNS))))
+    base = service_flags(connection_flags(with_host_ints(flows.select(*FLOW_COLUMNS, *keep))))
 
     by_dst = destination_stats(base, host_key)
     by_src = (base.groupBy(src).agg(
@@ -79,7 +80,7 @@ def enrich_flows(flows: DataFrame, host_key: str = "int") -> DataFrame:
     out = out.withColumn("src_scan_reputation",
                          F.col("unique_dst_per_src") * F.col("dst_port_diversity"))
     out = out.fillna(0, subset=_PAIR_DEFAULTS + _SERVICE_DEFAULTS)
-    return out.select(*ENRICHED_COLUMNS)
+    return out.select(*ENRICHED_COLUMNS, *keep)
 
 
 def service_counts_ratios(df: DataFrame) -> DataFrame:

@@ -120,8 +120,8 @@ def protocol_indicators(flows: DataFrame) -> DataFrame:
     return flows.withColumns(protocol_exprs())
 
 
-def feature_matrix(enriched: DataFrame, label: str | None = None) -> DataFrame:
-    """The flow identity and the 39 features as doubles, optionally with a label column.
+def feature_matrix(enriched: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """The flow identity and the 39 features as doubles, then the ``extra`` columns unchanged.
 
     Base and aggregate values that are missing become 0 before anything is
     derived from them.  A statistic absent from the input is taken as 0, as
@@ -132,9 +132,9 @@ def feature_matrix(enriched: DataFrame, label: str | None = None) -> DataFrame:
     df = enriched.select(
         F.col(START), F.col(SRC), F.col(DST), F.col(FLAGS),
         *[expr.alias(c) for c, expr in filled.items()],
-        *([F.col(label)] if label else []))
+        *[F.col(c) for c in extra])
     df = df.withColumns({**rate_exprs(), **ratio_exprs()})
     df = df.withColumns({**flag_exprs(), **port_exprs(), **protocol_exprs()})
     df = df.withColumns({c: F.col(c).cast("double")
                          for c in FLAG_FEATURES + PORT_FEATURES + PROTOCOL_FEATURES})
-    return df.select(*MATRIX_COLUMNS, *([label] if label else []))
+    return df.select(*MATRIX_COLUMNS, *extra)

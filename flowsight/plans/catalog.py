@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from flowsight.functions import ip_to_int, tcp_flags
 from flowsight.operators import assembly, detectors, enrich, features, labels, profile, stats
 from flowsight.schemas import DST, FLAGS, IDENTITY, LABEL, SRC
+from flowsight.plans import models, scoring, training
+from flowsight.session import new_output_dir
 from flowsight.tables import read_table
 
 
@@ -233,3 +235,19 @@ def run_window_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.destination_profile(_packets(spark, data_dir))
+
+
+# --- model jobs -------------------------------------------------------------------
+
+def run_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.training_set(_flows(spark, data_dir), _labels(spark, data_dir))
+
+
+def run_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.train_and_register(spark, data_dir).report
+
+
+def run_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = models.trained_model(spark, data_dir)
+    return scoring.classify_job(model, _flows(spark, data_dir),
+                                new_output_dir(spark, "classify"))

@@ -37,6 +37,7 @@ _TYPES = {
     PROTOCOL: T.IntegerType(), FLAGS: T.StringType(),
     TTL: T.IntegerType(), LABEL: T.StringType(),
     "packet_id": T.LongType(), "ts_ms": T.LongType(),
+    "Binary_Label": T.IntegerType(), "prediction": T.StringType(),
 }
 
 
