@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from flowsight.functions import ip_to_int, tcp_flags
 from flowsight.operators import assembly, detectors, enrich, features, labels, profile, stats
-from flowsight.schemas import DST, FLAGS, IDENTITY, LABEL, SRC
-from flowsight.plans import models, scoring, training
+from flowsight.schemas import DPORT, DST, FLAGS, IDENTITY, LABEL, SPORT, SRC
+from flowsight.ml.classifier import FlowClassifier
+from flowsight.ml.scaling import class_weights, standardize
+from flowsight.ml.split import stratified_split
+from flowsight.plans import capture, models, scoring, training
+from flowsight.sources.captures import read_captures
+from flowsight.sources.csv import read_flows, write_flows
 from flowsight.session import new_output_dir
 from flowsight.tables import read_table
 
@@ -251,3 +256,88 @@ def run_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = models.trained_model(spark, data_dir)
     return scoring.classify_job(model, _flows(spark, data_dir),
                                 new_output_dir(spark, "classify"))
+
+
+def run_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = models.trained_model(spark, data_dir)
+    folder = new_output_dir(spark, "model-copy")
+    model.save(folder)
+    fresh = spark.newSession()
+    loaded = FlowClassifier.load(fresh, folder)
+    if loaded.features != model.features:
+        raise ValueError("loaded feature list differs from the saved one")
+    flows = _flows(spark, data_dir)
+    carried = flows.withColumns({"__raw_sport": F.col(SPORT), "__raw_dport": F.col(DPORT)})
+    matrix = features.feature_matrix(enrich.enrich_flows(carried, keep=list(training.RAW_PORTS)),
+                                     extra=list(training.RAW_PORTS))
+    both = loaded.predict(model.predict(matrix, "__c1", "prediction_saved"),
+                          "__c2", "prediction_loaded")
+    return both.select(*IDENTITY[:3], F.col("__raw_sport").alias(SPORT),
+                       F.col("__raw_dport").alias(DPORT), "prediction_saved", "prediction_loaded")
+
+
+def _split(spark: SparkSession, data_dir: str) -> DataFrame:
+    ts = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir), raw_ports=True)
+    return stratified_split(ts)
+
+
+def _raw_identity() -> list:
+    return [*[F.col(c) for c in IDENTITY[:3]], F.col("__raw_sport").alias(SPORT),
+            F.col("__raw_dport").alias(DPORT)]
+
+
+def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _split(spark, data_dir).select(*_raw_identity(), "label_code", "is_holdout")
+
+
+def run_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    ts = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir))
+    return class_weights(ts)
+
+
+def run_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix = features.feature_matrix(enrich.enrich_flows(_flows(spark, data_dir)))
+    return standardize(matrix, features.FEATURES)
+
+
+def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = models.trained_model(spark, data_dir)
+    train = _split(spark, data_dir).where(~F.col("is_holdout"))
+    return model.predict(train).select(*_raw_identity(), "label_code", "predicted_code")
+
+
+# --- capture jobs -------------------------------------------------------------------
+
+def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "captures")
+
+
+def run_read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_captures(_captures(spark, data_dir))
+
+
+def run_capture_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.capture_flow_export(_captures(spark, data_dir),
+                                       new_output_dir(spark, "capture-export"))
+
+
+def run_capture_destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.capture_destination_profile(_captures(spark, data_dir),
+                                               new_output_dir(spark, "capture-profile"))
+
+
+def run_threshold_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.threshold_detection_job(_captures(spark, data_dir),
+                                           new_output_dir(spark, "threshold-detection"))
+
+
+def run_capture_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = models.trained_model(spark, data_dir)
+    return capture.capture_classify_job(_captures(spark, data_dir), model,
+                                        new_output_dir(spark, "capture-classify"))
+
+
+def run_write_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_output_dir(spark, "flow-export")
+    write_flows(_flows(spark, data_dir), folder)
+    return read_flows(spark, folder)
