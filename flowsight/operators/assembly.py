@@ -30,12 +30,15 @@ Flow aggregates (count, sum, min, max, bit-or of flags, first packet by
 
 from __future__ import annotations
 
+import sys
+
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +48,10 @@ from flowsight.schemas import (
     BYTES, DPORT, DST, END, DURATION, FLAGS, FLOW_COLUMNS, IDENTITY, PACKETS, PROTOCOL,
     SPORT, SRC, START, TTL)
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TIMEOUT_S = 1000
 
 # Internal conversation key: both endpoints with a NULL port stored as -1

@@ -18,12 +18,15 @@ finite input).
 
 from __future__ import annotations
 
+import sys
+
 import io
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +36,10 @@ from flowsight.operators.assembly import KEY, TIMEOUT_S, _with_key
 from flowsight.schemas import (
     BYTES, DPORT, DST, FLAGS, FLOW_COLUMNS, FLOW_SCHEMA, PROTOCOL, SPORT, SRC)
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_LATENESS = "1 hour"
 _FIRST = [SRC, DST, SPORT, DPORT, PROTOCOL]
 _CELL = ["ts_ms", "packet_id", "n", "bytes", "mask", *_FIRST]
