@@ -1,0 +1,63 @@
+"""Grid search of boosting settings with stratified k-fold cross-validation.
+
+Each candidate is fitted on k - 1 folds and scored by accuracy on the
+remaining one; fits run concurrently because each is a stream of small
+Spark jobs.  The folds are dealt round-robin per class (see ``split``), and
+the class weights of every fit come from its own training folds.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from itertools import product
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowsight.ml.classifier import BoostingParams, FlowClassifier, depth_for_leaves, fit_classifier
+from flowsight.ml.scaling import with_weights
+from flowsight.ml.split import stratified_folds
+
+# The search space: learning rates, tree sizes in leaves and L2 penalties.
+# Spark's boosted trees have no L2 term, so only a zero penalty is searched.
+LEARNING_RATES = (0.1, 0.2)
+TREE_LEAVES = (50, 100, 500)
+L2_PENALTIES = (0.0,)
+TUNING_ROUNDS = 100
+
+
+def tune_classifier(training: DataFrame, label: str = "label_code", folds: int = 3,
+                    seed: int = 42, base: BoostingParams | None = None,
+                    parallelism: int = 3) -> tuple[list[dict], FlowClassifier]:
+    """Mean fold accuracy per candidate and the model refitted on all rows with the best one.
+
+    Returns one dict per candidate (learning_rate, tree_size as depth, l2,
+    mean_accuracy, is_best) in grid order; ties go to the first candidate.
+    """
+    base = base or BoostingParams(max_iter=TUNING_ROUNDS)
+    dealt = stratified_folds(training, label, folds, seed).checkpoint()
+    grid = list(product(LEARNING_RATES, TREE_LEAVES, L2_PENALTIES))
+
+    def score(task: tuple[int, int]) -> tuple[int, int, float]:
+        g, fold = task
+        lr, leaves, _ = grid[g]
+        params = replace(base, learning_rate=lr, max_leaves=leaves)
+        model = fit_classifier(with_weights(dealt.where(F.col("fold") != fold), label),
+                               label, "weight", params=params)
+        held = model.predict(dealt.where(F.col("fold") == fold))
+        acc = held.agg(F.avg((F.col(label) == F.col("predicted_code")).cast("double"))).first()[0]
+        return g, fold, float(acc or 0.0)
+
+    tasks = [(g, f) for g in range(len(grid)) for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(score, tasks))
+    means = [sum(a for g2, _, a in scores if g2 == g) / folds for g in range(len(grid))]
+    best = max(range(len(grid)), key=lambda g: (means[g], -g))
+    rows = [{"learning_rate": float(lr), "tree_size": depth_for_leaves(leaves), "l2": float(l2),
+             "mean_accuracy": means[g], "is_best": g == best}
+            for g, (lr, leaves, l2) in enumerate(grid)]
+    lr, leaves, _ = grid[best]
+    final = fit_classifier(with_weights(dealt, label), label, "weight",
+                           params=replace(base, learning_rate=lr, max_leaves=leaves))
+    return rows, final

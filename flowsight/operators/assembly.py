@@ -30,9 +30,8 @@ Flow aggregates (count, sum, min, max, bit-or of flags, first packet by
 
 from __future__ import annotations
 
-import sys
-
 import json
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -329,11 +328,10 @@ def aggregate_flows(packets: DataFrame, spec: FlowSpec | dict | str) -> DataFram
     endpoint_fields = {SRC, DST, SPORT, DPORT}
     if set(spec.key_features) != endpoint_fields:
         raise ValueError("flow keys must be the address/port 4-tuple")
-    pk = packets
-    if not spec.bidirectional:
-        pk = packets
-    flows = _flow_records_directional(pk, spec) if not spec.bidirectional else flow_records(
-        pk, spec.flags, spec.idle_timeout, spec.active_timeout)
+    if spec.bidirectional:
+        flows = flow_records(packets, spec.flags, spec.idle_timeout, spec.active_timeout)
+    else:
+        flows = _flow_records_directional(packets, spec)
     return flows.select(*spec.features)
 
 

@@ -16,7 +16,8 @@ from flowsight.ml.classifier import FlowClassifier
 from flowsight.ml.scaling import class_weights, standardize
 from flowsight.ml.split import stratified_split
 from flowsight.plans import capture, models, scoring, training
-from flowsight.sources.captures import read_captures
+from flowsight.ml.tuning import tune_classifier
+from flowsight.sources.captures import capture_report, read_captures
 from flowsight.sources.csv import read_flows, write_flows
 from flowsight.session import new_output_dir
 from flowsight.tables import read_table
@@ -341,3 +342,17 @@ def run_write_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_output_dir(spark, "flow-export")
     write_flows(_flows(spark, data_dir), folder)
     return read_flows(spark, folder)
+
+
+def run_tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    ts = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir)).checkpoint()
+    rows, model = tune_classifier(ts)
+    model.save(new_output_dir(spark, "tuned-model"))
+    return spark.createDataFrame(
+        [(r["learning_rate"], r["tree_size"], r["l2"], r["mean_accuracy"], r["is_best"])
+         for r in rows],
+        "learning_rate double, tree_size int, l2 double, mean_accuracy double, is_best boolean")
+
+
+def run_capture_decode_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture_report(_captures(spark, data_dir))

@@ -18,9 +18,8 @@ finite input).
 
 from __future__ import annotations
 
-import sys
-
 import io
+import sys
 from collections.abc import Iterator
 
 import numpy as np
