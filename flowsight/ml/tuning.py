@@ -35,7 +35,11 @@ def tune_classifier(training: DataFrame, label: str = "label_code", folds: int =
     Returns one dict per candidate (learning_rate, tree_size as depth, l2,
     mean_accuracy, is_best) in grid order; ties go to the first candidate.
     """
-    base = base or BoostingParams(max_iter=TUNING_ROUNDS)
+    # Every candidate stops early on a seeded 10% validation share of its
+    # training folds once a round gains less than 1% (Spark's default
+    # tolerance), so a grid costs rounds only while they still help.
+    base = base or BoostingParams(max_iter=TUNING_ROUNDS, early_stopping="on",
+                                  validation_tol=0.01)
     dealt = stratified_folds(training, label, folds, seed).checkpoint()
     grid = list(product(LEARNING_RATES, TREE_LEAVES, L2_PENALTIES))
 
