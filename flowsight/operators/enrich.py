@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.operators.stats import (
-    connection_flags, destination_stats, host_keys, pair_stats, service_counts,
-    service_flags, with_host_ints)
+    connection_flags, destination_stats, host_keys, pair_stats, service_flags, with_host_ints)
 from flowsight.schemas import BYTES, DPORT, FLOW_COLUMNS, PACKETS
 
 HELPER_COLUMNS = [
@@ -93,4 +92,4 @@ def service_counts_ratios(df: DataFrame) -> DataFrame:
 
 
 __all__ = ["enrich_flows", "ENRICHED_COLUMNS", "HELPER_COLUMNS", "STAT_COLUMNS",
-           "service_counts", "service_counts_ratios"]
+           "service_counts_ratios"]

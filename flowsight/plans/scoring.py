@@ -11,7 +11,7 @@ from flowsight.ml.evaluation import class_counts
 from flowsight.operators.enrich import enrich_flows
 from flowsight.operators.features import feature_matrix
 from flowsight.schemas import DPORT, IDENTITY, SPORT
-from flowsight.sources.csv import read_predictions, write_predictions
+from flowsight.sources.csv import write_predictions
 
 
 def score_flows(model: FlowClassifier, flows: DataFrame) -> DataFrame:
@@ -31,10 +31,12 @@ def score_flows(model: FlowClassifier, flows: DataFrame) -> DataFrame:
 def classify_job(model: FlowClassifier, flows: DataFrame, output_dir: str) -> DataFrame:
     """Scores every flow, writes predictions as headered CSV and per-class counts as Parquet.
 
-    Returns the predictions as written.
+    Scoring runs once into a Parquet copy; the CSV export, the counts and the
+    returned predictions all read that copy.
     """
     spark = flows.sparkSession
-    write_predictions(score_flows(model, flows), f"{output_dir}/predictions")
-    predictions = read_predictions(spark, f"{output_dir}/predictions")
+    score_flows(model, flows).write.mode("errorifexists").parquet(f"{output_dir}/scored")
+    predictions = spark.read.parquet(f"{output_dir}/scored")
+    write_predictions(predictions, f"{output_dir}/predictions")
     class_counts(predictions).write.mode("overwrite").parquet(f"{output_dir}/prediction_counts")
     return predictions
