@@ -18,13 +18,12 @@ finite input).
 
 from __future__ import annotations
 
-import io
+import pickle
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,34 +45,39 @@ _STATE = T.StructType([T.StructField("cells", T.BinaryType(), False)])
 _FLAG_LETTERS = "FSRPAU"
 
 
-def _to_bytes(df: pd.DataFrame) -> bytes:
-    sink = io.BytesIO()
-    table = pa.Table.from_pandas(df, preserve_index=False)
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue()
+def _pack(cells: dict[str, np.ndarray]) -> bytes:
+    return pickle.dumps(cells, protocol=pickle.HIGHEST_PROTOCOL)
 
 
-def _from_bytes(blob: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(io.BytesIO(blob)).read_all().to_pandas()
+def _unpack(blob: bytes) -> dict[str, np.ndarray]:
+    return pickle.loads(blob)
 
 
-def _per_millisecond(packets: pd.DataFrame) -> pd.DataFrame:
-    """Packets (or earlier cells) folded to one cell per distinct ts_ms."""
-    ordered = packets.sort_values(["ts_ms", "packet_id"], kind="stable")
-    grouped = ordered.groupby("ts_ms", sort=True)
-    first = grouped.head(1).set_index("ts_ms")
-    cells = pd.DataFrame({
-        "n": grouped["n"].sum(), "bytes": grouped["bytes"].sum(),
-        "mask": grouped["mask"].agg(lambda m: int(np.bitwise_or.reduce(m.to_numpy()))),
-    })
-    cells = cells.join(first[["packet_id", *_FIRST]])
-    return cells.reset_index()
+def _columns(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
+    return {c: pdf[c].to_numpy() for c in _CELL}
 
 
-def _flows_of(cells: pd.DataFrame, idle_ms: int, active_ms: int) -> np.ndarray:
-    """Flow number of every cell (cells sorted by ts_ms) under both timeouts."""
-    ts = cells["ts_ms"].to_numpy(dtype=np.int64)
+def _per_millisecond(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """Packets (or earlier cells) folded to one cell per distinct ts_ms, sorted by time.
+
+    A cell keeps the count, the bytes and the flag bits of its millisecond
+    and the fields of its first packet by packet_id.
+    """
+    cols = {c: np.concatenate([p[c] for p in parts]) for c in _CELL}
+    order = np.lexsort((cols["packet_id"].astype(np.int64), cols["ts_ms"].astype(np.int64)))
+    cols = {c: v[order] for c, v in cols.items()}
+    ts = cols["ts_ms"].astype(np.int64)
+    first = np.flatnonzero(np.r_[True, ts[1:] != ts[:-1]])
+    cells = {c: cols[c][first] for c in _CELL}
+    cells["ts_ms"] = ts[first]
+    cells["n"] = np.add.reduceat(cols["n"].astype(np.int64), first)
+    cells["bytes"] = np.add.reduceat(cols["bytes"].astype(np.int64), first)
+    cells["mask"] = np.bitwise_or.reduceat(cols["mask"].astype(np.int64), first)
+    return cells
+
+
+def _flows_of(ts: np.ndarray, idle_ms: int, active_ms: int) -> np.ndarray:
+    """Flow number of every cell (sorted by ts_ms) under both timeouts."""
     flow = np.empty(len(ts), dtype=np.int64)
     current, start, last = -1, None, None
     for i, t in enumerate(ts.tolist()):
@@ -97,41 +101,42 @@ def _state_function(idle_ms: int, active_ms: int):
                 pass
             return
         watermark = state.getCurrentWatermarkMs()
-        parts = [pdf.loc[pdf["ts_ms"] >= watermark, _CELL] for pdf in batches]
+        parts = [_columns(pdf.loc[pdf["ts_ms"] >= watermark]) for pdf in batches]
         if state.exists:
-            parts.append(_from_bytes(state.get[0]))
-        parts = [p for p in parts if len(p)]
+            parts.append(_unpack(state.get[0]))
+        parts = [p for p in parts if len(p["ts_ms"])]
         if not parts:
             if state.exists and state.hasTimedOut:
                 state.remove()
             return
-        cells = _per_millisecond(pd.concat(parts, ignore_index=True))
-        cells["flow"] = _flows_of(cells, idle_ms, active_ms)
-        g = cells.groupby("flow", sort=True)
-        starts, lasts = g["ts_ms"].min(), g["ts_ms"].max()
-        expiry = np.minimum(lasts + idle_ms, starts + active_ms)
+        cells = _per_millisecond(parts)
+        ts = cells["ts_ms"]
+        flow = _flows_of(ts, idle_ms, active_ms)
+        heads = np.flatnonzero(np.r_[True, flow[1:] != flow[:-1]])
+        tails = np.r_[heads[1:], len(ts)] - 1
+        expiry = np.minimum(ts[tails] + idle_ms, ts[heads] + active_ms)
         final = expiry < watermark
-        done = cells[cells["flow"].isin(final[final].index)]
-        if len(done):
-            d = done.groupby("flow", sort=True)
-            firsts = d.head(1).set_index("flow")
+        done = int(np.count_nonzero(final))
+        # Flows are in time order and a flow can only expire after the ones before it.
+        if done:
+            h, t = heads[:done], tails[:done]
+            end = t + 1
+            rows = int(end[-1])
             out = pd.DataFrame({
-                "flowStartMilliseconds": d["ts_ms"].min(),
-                "flowEndMilliseconds": d["ts_ms"].max(),
+                "flowStartMilliseconds": ts[h], "flowEndMilliseconds": ts[t],
+                "flowDurationMilliseconds": ts[t] - ts[h],
+                SRC: cells[SRC][h], DST: cells[DST][h],
+                SPORT: cells[SPORT][h], DPORT: cells[DPORT][h],
+                "packetTotalCount": np.add.reduceat(cells["n"][:rows], h),
+                "octetTotalCount": np.add.reduceat(cells["bytes"][:rows], h),
+                PROTOCOL: cells[PROTOCOL][h],
+                FLAGS: [_flag_text(int(m)) for m in np.bitwise_or.reduceat(cells["mask"][:rows], h)],
             })
-            out["flowDurationMilliseconds"] = out["flowEndMilliseconds"] - out["flowStartMilliseconds"]
-            for c in _FIRST[:4]:
-                out[c] = firsts[c]
-            out["packetTotalCount"] = d["n"].sum()
-            out["octetTotalCount"] = d["bytes"].sum()
-            out[PROTOCOL] = firsts[PROTOCOL]
-            out[FLAGS] = [_flag_text(int(m)) for m in
-                          d["mask"].agg(lambda m: int(np.bitwise_or.reduce(m.to_numpy())))]
-            yield out.reset_index(drop=True)[FLOW_COLUMNS]
-        rest = cells[~cells["flow"].isin(final[final].index)].drop(columns=["flow"])
-        if len(rest):
-            state.update((_to_bytes(rest),))
-            state.setTimeoutTimestamp(int(expiry[~final].min()))
+            yield out[FLOW_COLUMNS]
+        if done < len(heads):
+            keep = int(heads[done])
+            state.update((_pack({c: v[keep:] for c, v in cells.items()}),))
+            state.setTimeoutTimestamp(int(expiry[done:].min()))
         else:
             state.remove()
 
