@@ -1,0 +1 @@
+"""Model training, evaluation and persistence on MLlib."""

@@ -1,0 +1 @@
+"""Readers and writers: capture files and headered CSV exports."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of flow assembly and destination profiles."""
