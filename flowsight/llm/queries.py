@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.llm.language import identify_languages
 from flowsight.llm.mixing import mix_sources
 from flowsight.llm.near_duplicates import near_duplicates
 from flowsight.llm.packing import pack
+from flowsight.llm.quality import score_quality
 from flowsight.llm.secrets import scan_secrets
 from flowsight.llm.sharding import assign_shards
 from flowsight.llm.url_rules import judge_urls
@@ -65,3 +67,13 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed by the longest rule that fits it."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from its labelled neighbours."""
+    return identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, as the labelled ones are marked."""
+    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
