@@ -109,6 +109,23 @@ def fit_language_model(documents: DataFrame, rows_per_language: int = 400) -> La
                          [r["lang"] for r in got])
 
 
+def _predicted(model: LanguageModel | None, text: pa.Array, letters: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The language and score of each text of a batch."""
+    names, scores = np.full(len(text), "und", dtype=object), np.zeros(len(text))
+    if model is not None:
+        for first, data, rows in slices(text):
+            best, chances = model.predict(ngram_profile(data, rows))
+            names[first: first + len(best)] = np.array(model.names, dtype=object)[best]
+            scores[first: first + len(best)] = chances.max(axis=1)
+        none = ~np.asarray(letters)
+        names[none], scores[none] = "und", 0.0
+    return names, scores
+
+
+def _with_letters(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("_letters", F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)))
+
+
 def identify_languages(documents: DataFrame, rows_per_language: int = 400, least_score: float = 0.5) -> DataFrame:
     """Predicts the language of every whole text, from the text alone.
 
@@ -121,21 +138,24 @@ def identify_languages(documents: DataFrame, rows_per_language: int = 400, least
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            letters = np.asarray(batch.column("letters"))
-            for first, data, rows in slices(batch.column("text")):
-                n = len(rows) - 1
-                known = letters[first: first + n] & (model is not None)
-                names, scores = np.full(n, "und", dtype=object), np.zeros(n)
-                if model is not None:
-                    best, all_scores = model.predict(ngram_profile(data, rows))
-                    names[known] = np.array(model.names, dtype=object)[best][known]
-                    scores[known] = all_scores.max(axis=1)[known]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(first, n), batch.column("held_out").slice(first, n),
-                    pa.array(names, type=pa.string()), pa.array(scores)], names=["doc_id", "held_out", "lang_pred", "score"])
+            names, scores = _predicted(model, batch.column("text"), batch.column("_letters"))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), batch.column("held_out"), pa.array(names, type=pa.string()), pa.array(scores)],
+                names=["doc_id", "held_out", "lang_pred", "score"])
 
-    text = F.col("text").cast("string")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"),
-                            text.alias("text"), F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+    rows = _with_letters(documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"),
+                                          F.col("text").cast("string").alias("text")))
     return rows.mapInArrow(predict, "doc_id long, held_out boolean, lang_pred string, score double").withColumn(
         "ambiguous", F.col("score") < least_score)
+
+
+def in_known_languages(documents: DataFrame, rows_per_language: int = 400) -> DataFrame:
+    """The documents, with all columns, whose text has a language; those that are ``und`` go."""
+    model = fit_language_model(documents, rows_per_language)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = _predicted(model, batch.column("text"), batch.column("_letters"))
+            yield batch.filter(pa.array(names != "und")).select(documents.columns)
+
+    return _with_letters(documents).mapInArrow(keep, documents.schema)

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flowsight.llm.components import connected_components, spanning_links
 from flowsight.llm.steps import in_block_pairs, map_groups, saved
@@ -236,3 +237,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5,
     return (features.select("doc_id", "n_shingles").join(final, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
+
+
+def one_of_each(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """The same columns, with one document of each group of near-duplicates: the smallest doc_id.
+
+    Of rows that share a doc_id the first text stays.  Rows without a doc_id stay.
+    """
+    gone = near_duplicates(documents, percent, width).filter(~F.col("kept")).select("doc_id").distinct()
+    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    order = Window.partitionBy("doc_id", "_own").orderBy("text")
+    return (documents.join(gone, "doc_id", "left_anti").withColumn("_own", own)
+            .withColumn("_n", F.row_number().over(order)).filter("_n = 1").select(*documents.columns))

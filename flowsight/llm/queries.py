@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.llm.binary_search import binary_codes, nearest_codes
 from flowsight.llm.language import identify_languages
 from flowsight.llm.mixing import mix_sources
 from flowsight.llm.near_duplicates import near_duplicates
+from flowsight.llm.neighbour_graph import near_vectors
 from flowsight.llm.packing import pack
 from flowsight.llm.quality import score_quality
 from flowsight.llm.secrets import scan_secrets
 from flowsight.llm.sharding import assign_shards
+from flowsight.llm.steps import saved
 from flowsight.llm.url_rules import judge_urls
 from flowsight.tables import read_table
 
@@ -77,3 +80,14 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
 def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, as the labelled ones are marked."""
     return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def link_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def search_nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest binary codes of every hundredth embedding among all embeddings."""
+    codes = saved(binary_codes(read_table(spark, data_dir, "embeddings")))
+    return nearest_codes(codes, F.col("vec_id") % 100 == 0, k=10)
