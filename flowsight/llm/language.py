@@ -151,11 +151,11 @@ def identify_languages(documents: DataFrame, rows_per_language: int = 400, least
 
 def in_known_languages(documents: DataFrame, rows_per_language: int = 400) -> DataFrame:
     """The documents, with all columns, whose text has a language; those that are ``und`` go."""
-    model = fit_language_model(documents, rows_per_language)
+    model, columns = fit_language_model(documents, rows_per_language), documents.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, _ = _predicted(model, batch.column("text"), batch.column("_letters"))
-            yield batch.filter(pa.array(names != "und")).select(documents.columns)
+            yield batch.filter(pa.array(names != "und")).select(columns)
 
     return _with_letters(documents).mapInArrow(keep, documents.schema)
