@@ -85,7 +85,8 @@ def assign_shards(documents: DataFrame, shards: int = 24, block_groups: int = 20
     groups = sized.groupBy("same").agg(F.sum("size").alias("bytes"), F.max("size").alias("most"))
     cut = groups.select(F.col("same").alias("_same"), F.ceil(F.col("bytes") / F.greatest(
         F.lit(1), F.lit(fair) - F.col("most"))).alias("pieces")).filter(F.lit(fair) < F.col("bytes"))
-    keyed = saved(sized.join(cut, F.col("same") == F.col("_same"), "left").select(
+    # Fewer groups than shards can be above the fair share, so their list is tiny.
+    keyed = saved(sized.join(F.broadcast(cut), F.col("same") == F.col("_same"), "left").select(
         "doc_id", "size", "text_crc32", "place",
         F.xxhash64("same", F.floor(F.col("place") * F.coalesce("pieces", F.lit(1)))).alias("part")))
     parts = keyed.groupBy("part").agg(F.sum("size").alias("bytes")).withColumn("column", F.lit(0))
