@@ -97,12 +97,11 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.
     quotas = shard_quotas(targets, shards, block_words).groupBy(
         F.col("source").alias("of")).agg(F.sum("blocks").alias("blocks"))
     plan = (targets.join(quotas, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("source").alias("of"), "source_size", "target",
+        "source", "source_size", "target",
         F.least(F.coalesce(F.col("blocks") * block_words, F.lit(0)),
                 F.col("source_size") * most_repeats).cast("long").alias("quota")))
-    placed = running_total(sized, ["source"], "place", ["doc_id", "size"], "size", "start")
-    return (placed.join(plan, F.col("source").eqNullSafe(F.col("of")), "left")
-            .select("doc_id", "source", "size", "source_size", "target", _taken().alias("taken")))
+    placed = running_total(sized, ["source"], "place", ["doc_id", "size"], "size", "start", facts=plan)
+    return placed.select("doc_id", "source", "size", "source_size", "target", _taken().alias("taken"))
 
 
 def _taken() -> Column:

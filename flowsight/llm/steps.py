@@ -30,9 +30,11 @@ def unit_interval(*columns: Column | str) -> Column:
 
 
 def running_total(df: DataFrame, group: list[str], place: str, ties: list[str], value: str,
-                  name: str, bucket_rows: int = 50_000) -> DataFrame:
+                  name: str, facts: DataFrame | None = None, bucket_rows: int = 5_000) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before this one in its group.
 
+    ``facts`` may hold more columns about each group, which the rows get as well.
+
     Rows of a group are ordered by ``place``, a number in [0, 1), then by ``ties``.
     The order is cut into buckets of about ``bucket_rows`` rows, so no task holds
     a large group: bucket sums give each bucket its start, and a window adds up
@@ -46,6 +48,12 @@ def running_total(df: DataFrame, group: list[str], place: str, ties: list[str],
     starts = (cut.groupBy(*keys).agg(F.sum(value).alias("_sum"))
               .withColumn("_start", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
               .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_start"))
+    if facts is not None:
+        # Joined to the buckets, not to the rows, of which one group may have very many.
+        named = facts.select(*[F.col(k).alias(f"_f{i}") for i, k in enumerate(group)],
+                             *[c for c in facts.columns if c not in group])
+        starts = starts.join(named, [F.col(f"_k{i}").eqNullSafe(F.col(f"_f{i}")) for i in range(len(group))], "left").drop(
+            *[f"_f{i}" for i in range(len(group))])
     same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     inside = Window.partitionBy(*keys).orderBy(place, *ties).rowsBetween(
         Window.unboundedPreceding, -1)
