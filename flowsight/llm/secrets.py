@@ -39,13 +39,13 @@ def novelty(text: str, start: int, end: int) -> float:
     around = text[max(0, start - AROUND): start] + text[end: end + AROUND]
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"),
                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False,
+    compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False,
                                           write_checksum=False, write_dict_id=False)
     candidate = text[start:end].encode("utf-8", "replace")
     return (len(compressor.compress(candidate)) - len(compressor.compress(b""))) / len(candidate)
 
 
-def find_spans(text: str | None, least_novelty: float = 0.8) -> list[tuple[int, int, int, float]]:
+def find_spans(text: str | None, least_novelty: float = 0.85) -> list[tuple[int, int, int, float]]:
     """(kind, start, end, novelty) of every secret, by start and then by kind."""
     text = text or ""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -63,7 +63,7 @@ def find_spans(text: str | None, least_novelty: float = 0.8) -> list[tuple[int,
     return sorted(spans, key=lambda s: (s[1], s[0]))
 
 
-def scan_secrets(documents: DataFrame, least_novelty: float = 0.8) -> DataFrame:
+def scan_secrets(documents: DataFrame, least_novelty: float = 0.85) -> DataFrame:
     """The secrets of every document.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
