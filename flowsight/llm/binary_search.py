@@ -62,36 +62,43 @@ def nearest_codes(codes: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     # All changes of a segment by r bits: 65,536 numbers in total.
     changes = {r: [m for m in ranges if m.bit_count() == r] for r in range(SEGMENT_BITS + 1)}
     waiting = saved(codes.filter(is_query).select(F.col("vec_id").alias("query_id"), F.col("code").alias("query_code"))
-                    .distinct().withColumn("best", F.array().cast("array<struct<distance:int,least:bigint,code:bigint>>")))
+                    .distinct().withColumn("best", F.array().cast("array<struct<distance:int,least:bigint,code:bigint>>"))
+                    .withColumn("bound", F.lit(SEGMENTS * SEGMENT_BITS)))
     done = []
     for radius in range(SEGMENT_BITS + 1):
         change = spark.createDataFrame([(radius, changes[radius])], "radius int, masks array<long>")
-        probes = (waiting.select("query_code").distinct().withColumn("radius", F.lit(radius))
-                  .select("query_code", "radius", F.inline(_segments(F.col("query_code"))))
+        probes = (waiting.groupBy("query_code").agg(F.max("bound").alias("bound")).withColumn("radius", F.lit(radius))
+                  .select("query_code", "bound", "radius", F.inline(_segments(F.col("query_code"))))
                   .join(F.broadcast(change), "radius").withColumn("mask", F.explode("masks"))
-                  .select("query_code", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
-        met = (probes.join(index, ["segment", "value"])
-               .select("query_code", "code", F.bit_count(F.col("query_code").bitwiseXOR(F.col("code"))).alias("distance"))
-               .distinct())
+                  .select("query_code", "bound", F.col("segment").alias("_segment"),
+                          F.col("value").bitwiseXOR(F.col("mask")).alias("_value")))
+        # A code farther than the kth match so far cannot be in the result, so it never leaves the join.
+        distance = F.bit_count(F.col("query_code").bitwiseXOR(F.col("code")))
+        met = (probes.join(index, (F.col("segment") == F.col("_segment")) & (F.col("value") == F.col("_value"))
+                           & (distance <= F.col("bound")))
+               .select("query_code", "code", distance.alias("distance")).distinct())
         nearest = Window.partitionBy("query_code").orderBy("distance", "least")
         found = (met.join(distinct.select("code", F.col("ids")[0].alias("least")), "code")
                  .withColumn("_n", F.row_number().over(nearest)).filter(F.col("_n") <= k + 1)
                  .groupBy("query_code").agg(F.collect_list(F.struct("distance", "least", "code")).alias("new")))
         merged = F.slice(F.array_sort(F.array_union("best", F.coalesce("new", F.array().cast(
             "array<struct<distance:int,least:bigint,code:bigint>>")))), 1, k + 1)
-        waiting = waiting.join(found, "query_code", "left").select("query_id", "query_code", merged.alias("best"))
+        waiting = waiting.join(found, "query_code", "left").select("query_id", "query_code", "bound", merged.alias("best"))
         answers = (waiting.withColumn("near", F.explode_outer("best")).select("query_id", "query_code", "best", "near.*")
                    .join(distinct, "code", "left").withColumn("vec_id", F.explode_outer("ids"))
                    .filter("vec_id is null or vec_id <> query_id"))
         order = Window.partitionBy("query_id").orderBy(F.col("vec_id").isNull(), "distance", "vec_id")
         ranked = answers.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
         covered = SEGMENTS * (radius + 1) - 1
-        state = saved(ranked.withColumn("certain", F.coalesce(F.max(
-            F.when(F.col("rank") == k, F.col("distance"))).over(Window.partitionBy("query_id")) <= covered, F.lit(False))))
+        kth = F.max(F.when((F.col("rank") == k) & F.col("vec_id").isNotNull(), F.col("distance"))).over(
+            Window.partitionBy("query_id"))
+        state = saved(ranked.withColumn("kth", kth).withColumn("certain", F.coalesce(F.col("kth") <= covered, F.lit(False))))
         certain = F.lit(True) if radius == SEGMENT_BITS else F.col("certain")
         done.append(state.filter(certain & F.col("vec_id").isNotNull()).select(
             "query_id", "rank", "vec_id", "distance", F.lit(radius).alias("radius")))
-        left = waiting.join(state.filter(certain).select("query_id").distinct(), "query_id", "left_anti")
+        known = state.groupBy("query_id").agg(F.max("kth").alias("kth"), F.bool_or(certain).alias("certain"))
+        left = waiting.join(known, "query_id", "left").filter(~F.coalesce("certain", F.lit(False))).select(
+            "query_id", "query_code", "best", F.coalesce("kth", "bound").alias("bound"))
         if radius == SEGMENT_BITS or left.isEmpty():
             break
         waiting = saved(left)
