@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import duckdb
 import pytest
@@ -37,14 +38,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def normalized(rows) -> list[tuple]:
-    """Rows as sorted tuples with floats rounded, for multiset comparison."""
-    out = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows]
-    return sorted(out, key=repr)
+def normalized(rows) -> Counter:
+    """How often each row occurs, with floats rounded."""
+    return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
 
 
 def assert_same_rows(got, expected) -> None:
     g, e = normalized(got), normalized(expected)
-    missing = [r for r in e if r not in g][:3]
-    extra = [r for r in g if r not in e][:3]
-    assert g == e, f"{len(g)} rows vs {len(e)} expected; missing {missing}; extra {extra}"
+    assert g == e, f"missing {list((e - g).items())[:3]}; extra {list((g - e).items())[:3]}"
