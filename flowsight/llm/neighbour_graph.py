@@ -54,7 +54,7 @@ def _count_links(threshold: float):
 
 
 def near_vectors(embeddings: DataFrame, threshold: float = 0.9, neighbours: int = 10, tables: int = 8,
-                 bucket_rows: int = 128, most_rounds: int = 6, least_recall: float = 0.99,
+                 bucket_rows: int = 128, refinements: int = 5, least_recall: float = 0.99,
                  audited: int = 256, block_rows: int = 1024, seed: int = 11) -> DataFrame:
     """Groups of vectors with a cosine of ``threshold`` or more.
 
@@ -63,7 +63,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, neighbours: int
     smallest vec_id reachable over links, itself included) and kept (whether it is that
     smallest one).  Vectors that are NULL, zero or hold NULL or non-finite numbers have no
     links, nor have vectors of different lengths with each other.  Equal vectors are
-    one node that counts its copies.
+    one node that counts its copies.  The graph is refined until the audit finds
+    ``least_recall`` of all links joined, ``refinements`` times (1 or more) at most.
     """
     def pack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,16 +96,17 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, neighbours: int
     truth = _audit(nodes, threshold, audited)
     graph = None
     found = first
-    for turn in range(most_rounds):
+    for turn in range(refinements + 1):
         every = found if graph is None else found.unionByName(graph)
         # A list holds its nearest; near ones may fill more and more room.
         order = Window.partitionBy("u").orderBy(F.col("cosine").desc(), "w")
         room = F.when(F.col("cosine") >= threshold, neighbours << turn).otherwise(neighbours)
         graph = saved(every.groupBy("u", "w").agg(F.max("cosine").alias("cosine"))
                       .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= room).drop("_n"))
-        groups = saved(connected_components(graph.filter(F.col("cosine") >= threshold), "u", "w"))
-        if turn and _recall(truth, groups) >= least_recall:
-            break
+        if turn:
+            groups = saved(connected_components(graph.filter(F.col("cosine") >= threshold), "u", "w"))
+            if turn == refinements or _recall(truth, groups) >= least_recall:
+                break
         lists = graph.select(F.col("u").alias("centre"), F.col("w").alias("node")).unionByName(
             graph.select(F.col("w").alias("centre"), F.col("u").alias("node"))).distinct()
         drawn = Window.partitionBy("centre").orderBy(F.xxhash64("centre", "node", F.lit(turn)))
