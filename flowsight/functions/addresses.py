@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ipaddress
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 # Exactly four dot-separated decimal octets, no sign, space or leading zero.
@@ -24,3 +28,14 @@ def ip_to_int(address: Column | str) -> Column:
         number = number + F.get(parts, i).try_cast("long") * F.lit(weight).cast("long")
     return F.when(F.coalesce(col.rlike(DOTTED_QUAD), F.lit(False)), number).otherwise(
         F.lit(0).cast("long"))
+
+
+@F.pandas_udf(StringType())
+def same_address_text(address: pd.Series) -> pd.Series:
+    """One text for all spellings of an IPv6 address; any other text stays as it is."""
+    def plain(text: str) -> str:
+        try:
+            return ipaddress.IPv6Address(text).exploded
+        except ValueError:
+            return text
+    return address.map({a: plain(a) for a in address.dropna().unique() if ":" in a}).fillna(address)

@@ -33,7 +33,8 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -45,7 +46,7 @@ from pyspark.sql import types as T
 from flowsight.functions import flag_mask, flags_from_mask
 from flowsight.schemas import (
     BYTES, DPORT, DST, END, DURATION, FLAGS, FLOW_COLUMNS, IDENTITY, PACKETS, PROTOCOL,
-    SPORT, SRC, START, TTL)
+    SPORT, SRC, START)
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
@@ -75,7 +76,6 @@ class FlowSpec:
     idle_timeout: float = TIMEOUT_S
     bidirectional: bool = True
     flags: str = "union"
-    extra: dict = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text_or_dict) -> "FlowSpec":
@@ -218,8 +218,8 @@ def assign_flows(packets: DataFrame, idle_timeout: float = TIMEOUT_S,
 
     # Long sessions: fold over their distinct timestamps to find flow starts.
     long_buckets = buckets.where(long_sessions).select(*key, "__bucket", "__sess")
-    stamps = _join_on(keyed.select(*key, "__bucket", "ts_ms").distinct(), long_buckets,
-                      key + ["__bucket"])
+    stamps = _join_on(keyed.select(*key, "__bucket", "ts_ms"), long_buckets,
+                      key + ["__bucket"]).distinct()
     schema = T.StructType([f for f in stamps.schema.fields if f.name in key + ["__sess"]]
                           + [T.StructField("__start", T.LongType(), False)])
     starts = (stamps.select(*key, "__sess", "ts_ms")
@@ -264,36 +264,53 @@ def split_active(packets: DataFrame, idle_timeout: float = TIMEOUT_S,
         "packet_id", F.col("__flow_start").alias("flow_start_ms"))
 
 
-def _first_packet() -> Column:
-    return F.min_by(F.struct(SRC, DST, SPORT, DPORT, PROTOCOL, FLAGS, TTL),
-                    F.struct("ts_ms", "packet_id"))
-
-
 def flow_records(packets: DataFrame, flags: str = "union", idle_timeout: float = TIMEOUT_S,
-                 active_timeout: float = TIMEOUT_S) -> DataFrame:
-    """The 11 exported flow columns, one row per bidirectional flow.
+                 active_timeout: float = TIMEOUT_S, bidirectional: bool = True,
+                 within: tuple[str, ...] = ()) -> DataFrame:
+    """The 11 exported flow columns, one row per flow.
 
     Counts cover both directions, addresses and ports follow the first
     packet's direction, protocol is the first packet's and flags are the
     upper-case union in FSRPAU order (NULL if none), or with
-    ``flags="first"`` the first packet's flag text as written.
+    ``flags="first"`` the first packet's flag text as written.  Packets that
+    differ in the columns ``within`` never share a flow; these columns come first.
+
+    The conversation key already holds both endpoints.  So the first packet only
+    gives one number, its protocol and direction, and the aggregation can hash.
     """
     if flags not in ("union", "first"):
         raise ValueError("flags must be 'union' or 'first'")
-    assigned = assign_flows(packets, idle_timeout, active_timeout)
-    flows = assigned.groupBy(*KEY, "__flow_start").agg(
+    key = [*within, *KEY]
+    assigned = assign_flows(_with_key(packets, bidirectional), idle_timeout, active_timeout, key=key)
+    forward = (_src_first(F.col(SRC), F.col(SPORT), F.col(DST), F.col(DPORT)) if bidirectional
+               else F.lit(True))
+    # NULL protocol counts as -1, so the number is never NULL or negative.
+    facts = (F.coalesce(F.col(PROTOCOL), F.lit(-1)) + 1) * 2 + forward.cast("int")
+    at_start = F.when(F.col("ts_ms") == F.col("__flow_start"), F.col("packet_id"))
+    aggregates = [
         F.min("ts_ms").alias(START), F.max("ts_ms").alias(END),
         F.count(F.lit(1)).alias(PACKETS),
         F.coalesce(F.sum(BYTES), F.lit(0)).cast("long").alias(BYTES),
-        F.bit_or(flag_mask(FLAGS)).alias("__mask"),
-        _first_packet().alias("__first"))
-    flag_col = (flags_from_mask("__mask") if flags == "union" else F.col("__first")[FLAGS])
+        F.min_by(facts, at_start).alias("__facts")]
+    if flags == "union":
+        aggregates.append(F.bit_or(flag_mask(FLAGS)).alias("__mask"))
+    else:
+        aggregates.append(F.min_by(FLAGS, at_start).alias(FLAGS))
+    flows = assigned.groupBy(*key, "__flow_start").agg(*aggregates)
+    a_first = F.col("__facts") % 2 == 1
+
+    def port(column: str) -> Column:
+        return F.nullif(F.col(column), F.lit(_NO_PORT))
+
     return flows.select(
-        F.col(START), F.col(END), (F.col(END) - F.col(START)).alias(DURATION),
-        F.col("__first")[SRC].alias(SRC), F.col("__first")[DST].alias(DST),
-        F.col("__first")[SPORT].alias(SPORT), F.col("__first")[DPORT].alias(DPORT),
+        *within, F.col(START), F.col(END), (F.col(END) - F.col(START)).alias(DURATION),
+        F.when(a_first, F.col("__a_addr")).otherwise(F.col("__b_addr")).alias(SRC),
+        F.when(a_first, F.col("__b_addr")).otherwise(F.col("__a_addr")).alias(DST),
+        F.when(a_first, port("__a_port")).otherwise(port("__b_port")).alias(SPORT),
+        F.when(a_first, port("__b_port")).otherwise(port("__a_port")).alias(DPORT),
         F.col(PACKETS), F.col(BYTES),
-        F.col("__first")[PROTOCOL].alias(PROTOCOL), flag_col.alias(FLAGS))
+        F.nullif(F.floor(F.col("__facts") / 2).cast("int") - 1, F.lit(-1)).alias(PROTOCOL),
+        (flags_from_mask("__mask") if flags == "union" else F.col(FLAGS)).alias(FLAGS))
 
 
 def flow_keys(packets: DataFrame, idle_timeout: float = TIMEOUT_S,
@@ -307,12 +324,36 @@ def flow_keys(packets: DataFrame, idle_timeout: float = TIMEOUT_S,
 # General spec-driven aggregation
 
 
+def _spec_key(spec: FlowSpec) -> dict[str, Column]:
+    """Key columns of a packet under a spec, equal for both directions if the spec folds them.
+
+    A field whose counterpart is not in the key, such as a destination port
+    without the source port, compares as written.
+    """
+    fields = set(spec.key_features)
+    unknown = fields - {SRC, DST, SPORT, DPORT, PROTOCOL}
+    if unknown or not fields:
+        raise ValueError(f"flow keys must be addresses, ports or the protocol, not {sorted(unknown)}")
+    value = {f: F.coalesce(F.col(f), F.lit(_NO_PORT)) if f in (SPORT, DPORT, PROTOCOL) else F.col(f)
+             for f in fields}
+    pairs = [p for p in ((SRC, DST), (SPORT, DPORT)) if spec.bidirectional and fields.issuperset(p)]
+    if pairs:
+        source, target = (F.struct(*[value[p[end]].alias(f"f{i}") for i, p in enumerate(pairs)])
+                          for end in (0, 1))
+        forward = source <= target
+        for a, b in pairs:
+            value[a], value[b] = (F.when(forward, value[a]).otherwise(value[b]),
+                                  F.when(forward, value[b]).otherwise(value[a]))
+    return {f"__key_{f}": value[f] for f in sorted(fields)}
+
+
 def aggregate_flows(packets: DataFrame, spec: FlowSpec | dict | str) -> DataFrame:
     """Flows or windows as a flow spec describes them.
 
-    Supports the vocabulary of the flow exporter specs: 4-tuple keys with
-    direction folding and both timeouts, emitting any of the 11 flow
-    columns; or a destination key with a 10-second window, emitting
+    The key is any choice of addresses, ports and protocol, cut by both timeouts
+    and with or without direction folding; the features are any of the 11 flow
+    columns.  Fields that are not in the key are those of the flow's first packet.
+    Or the key is a destination with a 10-second window, and the features are
     ``flowStartSeconds``, per-field ``distinct``, ``mode`` and ``modeCount``
     and ``packetTotalCount``.
     """
@@ -325,27 +366,36 @@ def aggregate_flows(packets: DataFrame, spec: FlowSpec | dict | str) -> DataFram
     unknown = [f for f in spec.features if f not in FLOW_COLUMNS]
     if unknown:
         raise ValueError(f"unsupported flow features: {unknown}")
-    endpoint_fields = {SRC, DST, SPORT, DPORT}
-    if set(spec.key_features) != endpoint_fields:
-        raise ValueError("flow keys must be the address/port 4-tuple")
-    if spec.bidirectional:
-        flows = flow_records(packets, spec.flags, spec.idle_timeout, spec.active_timeout)
-    else:
-        flows = _flow_records_directional(packets, spec)
-    return flows.select(*spec.features)
-
-
-def _flow_records_directional(packets: DataFrame, spec: FlowSpec) -> DataFrame:
-    keyed = _with_key(packets, bidirectional=False)
-    assigned = assign_flows(keyed, spec.idle_timeout, spec.active_timeout, key=KEY)
-    flows = assigned.groupBy(*KEY, "__flow_start").agg(
+    if set(spec.key_features) == {SRC, DST, SPORT, DPORT}:
+        return flow_records(packets, spec.flags, spec.idle_timeout, spec.active_timeout,
+                            spec.bidirectional).select(*spec.features)
+    key = _spec_key(spec)
+    assigned = assign_flows(packets.withColumns(key), spec.idle_timeout, spec.active_timeout, key=list(key))
+    first = F.min_by(F.struct(SRC, DST, SPORT, DPORT, PROTOCOL, FLAGS), F.struct("ts_ms", "packet_id"))
+    flows = assigned.groupBy(*key, "__flow_start").agg(
         F.min("ts_ms").alias(START), F.max("ts_ms").alias(END),
         F.count(F.lit(1)).alias(PACKETS),
         F.coalesce(F.sum(BYTES), F.lit(0)).cast("long").alias(BYTES),
-        F.bit_or(flag_mask(FLAGS)).alias("__mask"), _first_packet().alias("__first"))
+        flags_from_mask(F.bit_or(flag_mask(FLAGS))).alias("__flags"), first.alias("__first"))
+    flags = F.col("__flags") if spec.flags == "union" else F.col("__first")[FLAGS]
     return flows.select(
-        F.col(START), F.col(END), (F.col(END) - F.col(START)).alias(DURATION),
-        F.col("__first")[SRC].alias(SRC), F.col("__first")[DST].alias(DST),
-        F.col("__first")[SPORT].alias(SPORT), F.col("__first")[DPORT].alias(DPORT),
-        F.col(PACKETS), F.col(BYTES), F.col("__first")[PROTOCOL].alias(PROTOCOL),
-        flags_from_mask("__mask").alias(FLAGS))
+        START, END, (F.col(END) - F.col(START)).alias(DURATION),
+        *[F.col("__first")[c].alias(c) for c in (SRC, DST, SPORT, DPORT, PROTOCOL)],
+        PACKETS, BYTES, flags.alias(FLAGS)).select(*spec.features)
+
+
+def flows_by_specs(packets: DataFrame, specs: dict[str, FlowSpec | dict | str]) -> DataFrame:
+    """The flows of several named specs in one table.
+
+    One row per spec and flow: spec, the addresses, destination port and protocol as far as
+    they are in the spec's key (else NULL), first and last time, packets and bytes.
+    """
+    parts = []
+    for name, given in specs.items():
+        spec = given if isinstance(given, FlowSpec) else FlowSpec.from_json(given)
+        spec = replace(spec, features=(SRC, DST, DPORT, PROTOCOL, START, END, PACKETS, BYTES))
+        outside = [c for c in (SRC, DST, DPORT, PROTOCOL) if c not in spec.key_features]
+        flows = aggregate_flows(packets, spec)
+        parts.append(flows.withColumns({c: F.lit(None).cast(flows.schema[c].dataType) for c in outside})
+                     .select(F.lit(name).alias("spec"), *spec.features))
+    return reduce(DataFrame.unionByName, parts)

@@ -10,7 +10,9 @@ collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsight.operators.stats import distinct_by, sigma_threshold
@@ -113,3 +115,47 @@ def detector_summary(keys: DataFrame, flood_k: float = FLOOD_K,
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def threshold_tradeoffs(labelled: DataFrame, label: str) -> DataFrame:
+    """Hits, false alarms and misses of every detector at each possible group count.
+
+    ``labelled`` holds flows with their actual class in ``label``.  A detector that cuts at
+    a count flags all rows of the groups that reach it.  One row per detector and
+    distinct group count: detector, cut, z (its distance from the mean in sample
+    standard deviations; NULL if that is 0 or undefined), tp, fp, fn, precision,
+    recall, f1 and is_best, which marks the highest f1 of a detector, on ties the
+    highest cut.  Rows with a NULL in a group's key are in no group and never flagged.
+    """
+    parts = []
+    for name, attack, keys, value in (("flood", "C1", [DST], SRC),
+                                      ("horizontal_scan", "C2", [SRC, DPORT], DST),
+                                      ("vertical_scan", "C3", [SRC, DST], DPORT)):
+        hit = F.col(label).eqNullSafe(F.lit(attack))
+        # Rows are counted per group and value first, so that no task holds a hot group.
+        values = labelled.dropna(subset=keys).groupBy(*keys, value).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(hit).alias("hits"))
+        groups = values.groupBy(*keys).agg(
+            F.count(value).alias("cut"), F.sum("rows").alias("rows"), F.sum("hits").alias("hits"))
+        stats = sigma_threshold(groups, "cut", 0.0)
+        every = labelled.agg(F.count_if(hit)).scalar()
+        parts.append(groups.groupBy("cut").agg(F.sum("rows").alias("rows"), F.sum("hits").alias("hits")).select(
+            F.lit(name).alias("detector"), "cut", "rows", "hits", every.alias("all_hits"),
+            ((F.col("cut") - stats.select("mean").scalar())
+             / F.nullif(stats.select("sd").scalar(), F.lit(0.0))).alias("z")))
+    # One row per distinct count, so a detector's cuts are few however many flows there are.
+    reached = Window.partitionBy("detector").orderBy(F.col("cut").desc())
+    tp = F.sum("hits").over(reached)
+    counted = reduce(DataFrame.unionByName, parts).select(
+        "detector", "cut", "z", tp.alias("tp"), (F.sum("rows").over(reached) - tp).alias("fp"),
+        (F.col("all_hits") - tp).alias("fn"))
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
+
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    best = Window.partitionBy("detector").orderBy(F.col("f1").desc(), F.col("cut").desc())
+    return counted.withColumns({
+        "precision": share(tp, tp + fp), "recall": share(tp, tp + fn),
+        "f1": share(2 * tp, 2 * tp + fp + fn),
+    }).withColumn("is_best", F.row_number().over(best) == 1)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions import ip_to_int, tcp_flags
-from flowsight.operators import assembly, detectors, enrich, features, labels, profile, stats
+from flowsight.operators import assembly, detectors, enrich, features, labels, profile, stats, strays
 from flowsight.schemas import DPORT, DST, FLAGS, IDENTITY, LABEL, SPORT, SRC
 from flowsight.ml.classifier import FlowClassifier
 from flowsight.ml.scaling import class_weights, standardize
@@ -166,6 +166,20 @@ def run_relabel_vertical_scans(spark: SparkSession, data_dir: str) -> DataFrame:
         *IDENTITY, "label_before", F.col(LABEL).alias("label_after"))
 
 
+def run_threshold_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = labels.join_labels(_labels(spark, data_dir), _flows(spark, data_dir))
+    return detectors.threshold_tradeoffs(labels.relabel_vertical_scans(joined), LABEL)
+
+
+def run_recover_stray_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Also writes the recovered labels as a label table."""
+    folder = new_output_dir(spark, "recovered-labels")
+    strays.recover_stray_labels(_labels(spark, data_dir), _flows(spark, data_dir)).write.parquet(f"{folder}/strays")
+    found = spark.read.parquet(f"{folder}/strays")
+    strays.recovered_labels(found).write.parquet(f"{folder}/flow_labels.parquet")
+    return found
+
+
 def run_encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.encode_labels(_labels(spark, data_dir)).select(*IDENTITY, LABEL, "label_code")
 
@@ -227,6 +241,19 @@ def run_aggregate_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembly.aggregate_flows(_packets(spark, data_dir), DESTINATION_WINDOW_SPEC)
 
 
+# Flow specs as their users write them: traffic between two hosts, and traffic to a service.
+FLOW_SPECS = {
+    "host_pair": """{"key_features": ["sourceIPAddress", "destinationIPAddress"],
+                     "bidirectional": true, "active_timeout": 1000, "idle_timeout": 1000}""",
+    "service": """{"key_features": ["destinationIPAddress", "destinationTransportPort", "protocolIdentifier"],
+                   "bidirectional": false, "active_timeout": 600, "idle_timeout": 60}""",
+}
+
+
+def run_flow_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return assembly.flows_by_specs(_packets(spark, data_dir), FLOW_SPECS)
+
+
 def run_destination_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.destination_windows(_packets(spark, data_dir))
 
@@ -322,6 +349,11 @@ def run_capture_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
                                        new_output_dir(spark, "capture-export"))
 
 
+def run_sensor_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.sensor_flow_export(read_table(spark, data_dir, "sensor_captures"),
+                                      new_output_dir(spark, "sensor-export"))
+
+
 def run_capture_destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.capture_destination_profile(_captures(spark, data_dir),
                                                new_output_dir(spark, "capture-profile"))
