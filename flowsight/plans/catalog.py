@@ -304,23 +304,18 @@ def run_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("__raw_dport").alias(DPORT), "prediction_saved", "prediction_loaded")
 
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    ts = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir), raw_ports=True)
-    return stratified_split(ts)
-
-
 def _raw_identity() -> list:
     return [*[F.col(c) for c in IDENTITY[:3]], F.col("__raw_sport").alias(SPORT),
             F.col("__raw_dport").alias(DPORT)]
 
 
 def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _split(spark, data_dir).select(*_raw_identity(), "label_code", "is_holdout")
+    rows = training.labelled_rows(_flows(spark, data_dir), _labels(spark, data_dir))
+    return stratified_split(rows, by=training.SPLIT_BY).select(*_raw_identity(), "label_code", "is_holdout")
 
 
 def run_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    ts = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir))
-    return class_weights(ts)
+    return class_weights(training.labelled_rows(_flows(spark, data_dir), _labels(spark, data_dir)))
 
 
 def run_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +325,8 @@ def run_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = models.trained_model(spark, data_dir)
-    train = _split(spark, data_dir).where(~F.col("is_holdout"))
+    ts = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir), raw_ports=True)
+    train = stratified_split(ts, by=training.SPLIT_BY).where(~F.col("is_holdout"))
     return model.predict(train).select(*_raw_identity(), "label_code", "predicted_code")
 
 

@@ -15,10 +15,19 @@ from flowsight.ml.split import stratified_split
 from flowsight.operators.enrich import enrich_flows
 from flowsight.operators.features import FEATURES, MATRIX_COLUMNS, feature_matrix
 from flowsight.operators.labels import join_labels, relabel_vertical_scans
-from flowsight.schemas import DPORT, LABEL, SPORT
+from flowsight.schemas import DPORT, DST, LABEL, SPORT, SRC, START
 from flowsight.session import shared_dir
 
 RAW_PORTS = ["__raw_sport", "__raw_dport"]
+# What decides whether a row is held out.
+SPLIT_BY = [START, SRC, DST, *RAW_PORTS, "label_code"]
+
+
+def labelled_rows(flows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Identity and ``label_code`` of the training rows, without the cost of their features."""
+    repaired = relabel_vertical_scans(join_labels(labels, flows))
+    return repaired.select(START, SRC, DST, F.col(SPORT).alias(RAW_PORTS[0]), F.col(DPORT).alias(RAW_PORTS[1]),
+                           class_code(LABEL).alias("label_code"))
 
 
 def training_set(flows: DataFrame, labels: DataFrame, raw_ports: bool = False) -> DataFrame:
@@ -27,10 +36,12 @@ def training_set(flows: DataFrame, labels: DataFrame, raw_ports: bool = False) -
     Labels are joined on the null-safe identity, vertical-scan probes are
     relabelled, and statistics are computed over the joined rows only.  With
     ``raw_ports`` the original (nullable int) ports ride along as
-    ``__raw_sport`` and ``__raw_dport``.
+    ``__raw_sport`` and ``__raw_dport``.  The joined rows are checkpointed once, because
+    every statistic reads them.
     """
+    shared_dir(flows.sparkSession)
     repaired = relabel_vertical_scans(join_labels(labels, flows)).drop("label_before")
-    repaired = repaired.withColumns({"__raw_sport": F.col(SPORT), "__raw_dport": F.col(DPORT)})
+    repaired = repaired.withColumns({"__raw_sport": F.col(SPORT), "__raw_dport": F.col(DPORT)}).checkpoint()
     enriched = enrich_flows(repaired, keep=[LABEL, *RAW_PORTS])
     out = feature_matrix(enriched, extra=[LABEL, *RAW_PORTS]).withColumn(
         "label_code", class_code(LABEL)).drop(LABEL)
@@ -60,7 +71,7 @@ def train_job(flows: DataFrame, labels: DataFrame, model_dir: str,
     spark = flows.sparkSession
     shared_dir(spark)
     ts = training_set(flows, labels, raw_ports=True).checkpoint()
-    split = stratified_split(ts, "label_code", test, seed).checkpoint()
+    split = stratified_split(ts, "label_code", test, seed, SPLIT_BY).checkpoint()
     train = with_weights(split.where(~F.col("is_holdout")), "label_code")
     model = fit_classifier(train, "label_code", "weight", FEATURES, params)
     hold = split.where(F.col("is_holdout"))
