@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions import ip_to_int, tcp_flags
-from flowsight.operators import assembly, detectors, enrich, features, labels, profile, stats, strays
+from flowsight.operators import assembly, detectors, enrich, features, incidents, labels, profile, stats, strays
 from flowsight.schemas import DPORT, DST, FLAGS, IDENTITY, LABEL, SPORT, SRC
 from flowsight.ml.classifier import FlowClassifier
 from flowsight.ml.scaling import class_weights, standardize
@@ -171,6 +171,11 @@ def run_threshold_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return detectors.threshold_tradeoffs(labels.relabel_vertical_scans(joined), LABEL)
 
 
+def run_attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined = labels.join_labels(_labels(spark, data_dir), _flows(spark, data_dir))
+    return incidents.attack_incidents(labels.relabel_vertical_scans(joined), LABEL)
+
+
 def run_recover_stray_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Also writes the recovered labels as a label table."""
     folder = new_output_dir(spark, "recovered-labels")
