@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flowsight.llm.steps import running_total, saved, unit_interval
+from flowsight.llm.steps import running_total, unit_interval
+from flowsight.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -29,9 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flowsight.llm.components import connected_components, spanning_links
-from flowsight.llm.steps import in_block_pairs, map_groups, saved
+from flowsight.llm.components import spanning_links
+from flowsight.llm.steps import in_block_pairs, map_groups
 from flowsight.llm.text_arrays import lower_ascii, mix64, slices, span_hashes, word_spans
+from flowsight.operators.graph import connected_components
+from flowsight.session import saved
 
 BAND_ROWS = 4
 BANDS = 28

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flowsight.llm.components import connected_components
-from flowsight.llm.steps import in_block_pairs, map_groups, saved
+from flowsight.llm.steps import in_block_pairs, map_groups
 from flowsight.llm.vectors import packed, signs, unit_rows, usable_vectors
+from flowsight.operators.graph import connected_components
+from flowsight.session import saved
 
 EDGES = "u long, w long, cosine double"
 

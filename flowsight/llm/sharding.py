@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.llm.steps import map_groups, running_total, saved, unit_interval
+from flowsight.llm.steps import map_groups, running_total, unit_interval
+from flowsight.session import saved
 
 
 def difference(sums: np.ndarray) -> np.ndarray:

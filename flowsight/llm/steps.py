@@ -1,4 +1,4 @@
-"""Shared building blocks: lineage cuts, running totals in an order, blocks of large groups."""
+"""Shared building blocks: running totals in an order, blocks of large groups."""
 
 from __future__ import annotations
 
@@ -10,19 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flowsight.session import shared_dir
-
-
-def saved(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and kept in the cluster's shared checkpoint folder.
-
-    Later steps reread them from there, also after executors are lost.  Spark
-    deletes the files once nothing refers to them if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
 
 def unit_interval(*columns: Column | str) -> Column:
     """A number in [0, 1) from the hash of the columns: a seeded, repeatable shuffle order."""
