@@ -117,6 +117,32 @@ def detector_summary(keys: DataFrame, flood_k: float = FLOOD_K,
     return out
 
 
+def detector_summary_within(keys: DataFrame, within: str, flood_k: float = FLOOD_K,
+                            horizontal_k: float = HORIZONTAL_K, vertical_k: float = VERTICAL_K) -> DataFrame:
+    """``detector_summary`` of the rows of each value of ``within``, which comes first.
+
+    Every value has a row for each detector.  Where a detector has no group, the
+    counts are 0 and mean and threshold are NULL.
+    """
+    parts = []
+    for name, group, value, k in (("flood", [DST], SRC, flood_k),
+                                  ("horizontal_scan", [SRC, DPORT], DST, horizontal_k),
+                                  ("vertical_scan", [SRC, DST], DPORT, vertical_k)):
+        sizes = keys.dropna(subset=group).groupBy(within, *group).agg(F.count_distinct(value).alias("size"))
+        size = F.col("size").cast("double")
+        stats = sizes.groupBy(within).agg(
+            F.count(F.lit(1)).alias("groups"), F.avg(size).alias("mean"),
+            (F.avg(size) + F.lit(float(k)) * F.stddev_samp(size)).alias("threshold"))
+        above = sizes.join(stats.select(within, "threshold"), within).where(size > F.col("threshold")).groupBy(
+            within).agg(F.count(F.lit(1)).alias("flagged"), F.sum("size").alias("flagged_sum"))
+        parts.append(keys.select(within).distinct().join(stats, within, "left").join(above, within, "left").select(
+            within, F.lit(name).alias("detector"), F.lit(float(k)).alias("k"),
+            F.coalesce("groups", F.lit(0)).cast("long").alias("groups"), "mean", "threshold",
+            F.coalesce("flagged", F.lit(0)).cast("long").alias("flagged"),
+            F.coalesce("flagged_sum", F.lit(0)).cast("long").alias("flagged_sum")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def threshold_tradeoffs(labelled: DataFrame, label: str) -> DataFrame:
     """Hits, false alarms and misses of every detector at each possible group count.
 

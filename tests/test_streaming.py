@@ -7,8 +7,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flowsight.operators.assembly import flow_records
+from flowsight.operators.detectors import detector_summary, detector_summary_within
 from flowsight.operators.profile import destination_profile
-from flowsight.schemas import PACKET_COLUMNS, PACKET_SCHEMA
+from flowsight.schemas import IDENTITY, KEY_SCHEMA, PACKET_COLUMNS, PACKET_SCHEMA, START
+from flowsight.streaming.detectors import latest_summary, start_detector_summary
 from flowsight.streaming.flows import start_flow_records
 from flowsight.streaming.profile import start_destination_profile
 
@@ -54,3 +56,30 @@ def test_stream_flows_equal_batch(spark):
 def test_stream_profile_equals_batch(spark):
     packets, got = _replay(spark, start_destination_profile)
     assert_same_rows(got.collect(), destination_profile(packets).collect())
+
+
+def test_stream_detectors_equal_batch(spark):
+    keys = spark.read.parquet(f"{data_dir('odd')}/flow_keys.parquet").select(*IDENTITY)
+    root = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    source = (spark.readStream.schema(KEY_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet)
+    for part in range(3):  # stopped and started again for each file; its rows are in no order
+        keys.where(F.pmod(F.xxhash64(*IDENTITY), F.lit(3)) == part).coalesce(1).write.parquet(f"{root}/in/{part}")
+        query = start_detector_summary(source(f"{root}/in"), f"{root}/out", f"{root}/ck", lateness="36500 days")
+        query.processAllAvailable()
+        query.stop()
+        assert latest_summary(spark, f"{root}/out").count() > 0
+    got = latest_summary(spark, f"{root}/out").collect()
+    width = 600_000
+    starts = [r[0] for r in keys.select(F.floor(F.col(START) / width) * width).distinct().collect()]
+    assert len(got) == 3 * len(starts)
+    for start in sorted(starts)[:2]:
+        rows = keys.where((F.col(START) >= start) & (F.col(START) < start + width))
+        assert_same_rows([tuple(r)[1:] for r in got if r[0] == start], detector_summary(rows).collect())
+
+
+def test_window_without_ports_has_empty_scan_rows(spark):
+    keys = spark.createDataFrame([(5, "a", "b", None, None)], KEY_SCHEMA)
+    got = {r["detector"]: tuple(r)[2:] for r in detector_summary_within(keys, START).collect()}
+    assert got == {"flood": (35.0, 1, 1.0, None, 0, 0), "horizontal_scan": (1.0, 0, None, None, 0, 0),
+                   "vertical_scan": (50.0, 1, 0.0, None, 0, 0)}
