@@ -17,7 +17,7 @@ from flowsight.ml.scaling import class_weights, standardize
 from flowsight.ml.split import stratified_split
 from flowsight.plans import capture, models, scoring, training
 from flowsight.ml.tuning import tune_classifier
-from flowsight.sources.captures import capture_report, read_captures
+from flowsight.sources.captures import decode_captures, read_captures, report_of
 from flowsight.sources.csv import read_flows, write_flows
 from flowsight.session import new_output_dir
 from flowsight.tables import read_table
@@ -338,7 +338,8 @@ def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- capture jobs -------------------------------------------------------------------
 
 def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "captures")
+    # One table file can hold many captures, so they are dealt to all cores before decoding.
+    return read_table(spark, data_dir, "captures").repartition(spark.sparkContext.defaultParallelism)
 
 
 def run_read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,4 +389,4 @@ def run_tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_capture_decode_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture_report(_captures(spark, data_dir))
+    return report_of(decode_captures(_captures(spark, data_dir)))
