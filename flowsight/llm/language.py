@@ -86,10 +86,13 @@ def fit_language_model(documents: DataFrame, rows_per_language: int = 400) -> La
     They are drawn by the hash of their id from those that are not held out.
     Returns None if there are none.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (documents.filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
-              .select("doc_id", "lang").withColumn("_n", F.row_number().over(order))
-              .filter(F.col("_n") <= rows_per_language).select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang")))
+              .select("doc_id", "lang").withColumn("_deal", F.pmod(F.hash("doc_id"), F.lit(16))))
+    # The first ones of each deal come before the first ones of all, so no task ranks a whole language.
+    for group in (["lang", "_deal"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= rows_per_language)
+    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"))
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
