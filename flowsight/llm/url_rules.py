@@ -76,7 +76,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
               .select(_key(labels, F.col("depth"), F.col("path")).alias("key"), "row",
                       F.lit(None).cast(stacked.schema["stack"].dataType).alias("stack")))
     events = points.unionByName(stacked.select("key", F.lit(-1).cast("long").alias("row"), "stack"))
-    ranges = saved(events.repartitionByRange("key", F.xxhash64("row")).withColumn("part", F.spark_partition_id()))
+    # A rule stands before all URLs of its own key, also if these fill several ranges.
+    ranges = saved(events.repartitionByRange("key", F.col("stack").isNull(), F.xxhash64("row"))
+                   .withColumn("part", F.spark_partition_id()))
     # The last rule before a range is open at its start; there is one row per range.
     parts = ranges.groupBy("part").agg(F.max(F.when(F.col("stack").isNotNull(), F.struct("key", "stack"))).alias("last"))
     carried = parts.select("part", F.last("last", ignorenulls=True).over(
