@@ -1,16 +1,19 @@
 """Finds secrets in whole texts: known forms, and strings that their surroundings do not explain.
 
 Known forms are assignments to a secret's usual names, access key ids and long hex
-strings.  Beyond them, long strings near words such as ``auth`` or ``credential`` are
-candidates.  A compressor that has already seen the text around a candidate and a
-dictionary of common identifiers needs few bytes for an ordinary name or path, but
-nearly every byte for a random string.
+strings.  Beyond them, long strings near words such as ``auth`` or ``credential`` and
+the bodies of private key blocks are candidates.  A compressor that has already seen
+the text around a candidate and a dictionary of common identifiers needs few bytes
+for an ordinary name or path, but for a secret nearly as many as for a random string
+of the same length and kinds of characters.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -22,9 +25,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# A line break, also one that is escaped in a quoted string.
+BREAK = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+# After a sensitive word, but not over the dashes of a key block; and after the head of a private key block.
 SENSITIVE = re.compile(
-    r"(?:auth|bearer|credential|private|signature|passphrase|pwd|key|secret|token|password)[^\n]{0,24}?"
-    r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{20,})", re.IGNORECASE | re.ASCII)
+    r"(?:(?:auth|bearer|credential|private|signature|passphrase|pwd|key|secret|token|password)(?:(?!-----).){0,24}?"
+    r"(?<![A-Za-z0-9+/_=-])|-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY[A-Z\x20]*-----"
+    rf"(?:{BREAK}[A-Z-]+:[^\n\\]*)*(?:{BREAK})+)([A-Za-z0-9+/_=-]{{20,}})", re.IGNORECASE | re.ASCII | re.DOTALL)
+NEXT_LINE = re.compile(rf"{BREAK}([A-Za-z0-9+/_=-]+)(?=[\x20\t\"']*(?:\r?\n|\\|\Z))")
+BLOCK_END = re.compile(rf"{BREAK}-----END")
+ALPHABETS = ("0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ", "+/_=-")
 # Common identifiers and words of code and configuration that a compressor should know.
 IDENTIFIERS = (b"function return const string public static private import from class self this null true false "
                b"value default config settings environment version content-type application/json authorization "
@@ -32,17 +42,48 @@ IDENTIFIERS = (b"function return const string public static private import from
                b"username password localhost example.com https://www. http:// /usr/local/bin /home/user/ "
                b"abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789 ")
 AROUND = 400
+# Share of a random string's novelty from which a string passes as random; long names of words stay below.
+LIKE_RANDOM = 0.95
+
+
+def _added_bytes(data: bytes, known: bytes) -> int:
+    """Compressed bytes that ``data`` takes if the compressor has seen ``known``."""
+    compressor = zstandard.ZstdCompressor(
+        level=3, dict_data=zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+        write_content_size=False, write_checksum=False, write_dict_id=False)
+    return len(compressor.compress(data)) - len(compressor.compress(b""))
+
+
+@lru_cache(maxsize=4096)
+def _random_bytes(alphabet: str, length: int) -> int:
+    """Compressed bytes of a random string."""
+    return _added_bytes("".join(random.Random(length).choices(alphabet, k=length)).encode(), IDENTIFIERS)
 
 
 def novelty(text: str, start: int, end: int) -> float:
     """Compressed bytes that text[start:end] adds after its surroundings, per byte."""
     around = text[max(0, start - AROUND): start] + text[end: end + AROUND]
-    known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"),
-                                          dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False,
-                                          write_checksum=False, write_dict_id=False)
     candidate = text[start:end].encode("utf-8", "replace")
-    return (len(compressor.compress(candidate)) - len(compressor.compress(b""))) / len(candidate)
+    return _added_bytes(candidate, IDENTIFIERS + around.encode("utf-8", "replace")) / len(candidate)
+
+
+def random_novelty(candidate: str) -> float:
+    """What a random string of the same length and kinds of characters adds, per byte.
+
+    Long ones add less than a byte per byte: base64 carries 6 bits a character, hex 4.
+    """
+    used = set(candidate)
+    return _random_bytes("".join(a for a in ALPHABETS if not used.isdisjoint(a)), len(candidate)) / len(candidate)
+
+
+def _last_line_end(text: str, start: int, end: int) -> int:
+    """Where a string ends that goes on over lines of the same width, of which the last may be shorter."""
+    width, lines = end - start, 1
+    while (line := NEXT_LINE.match(text, end)) and len(line[1]) == width:
+        end, lines = line.end(), lines + 1
+    if line and len(line[1]) < width and (lines > 1 or BLOCK_END.match(text, line.end())):
+        end = line.end()
+    return end
 
 
 def find_spans(text: str | None, least_novelty: float = 0.85) -> list[tuple[int, int, int, float]]:
@@ -53,12 +94,12 @@ def find_spans(text: str | None, least_novelty: float = 0.85) -> list[tuple[int,
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans = [(kind, a, b, novelty(text, a, b)) for a, kind, b in found]
     for m in SENSITIVE.finditer(text):
-        a, b = m.span(1)
-        word = m[1]
-        if any(a < y and x < b for x, _, y in found) or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
+        a, b = m.start(1), _last_line_end(text, *m.span(1))
+        word = text[a:b]
+        if any(x <= a and b <= y for x, _, y in found) or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
             continue
         new = novelty(text, a, b)
-        if new >= least_novelty:
+        if new >= min(least_novelty, LIKE_RANDOM * random_novelty(word)):
             spans.append((3, a, b, new))
     return sorted(spans, key=lambda s: (s[1], s[0]))
 
@@ -69,8 +110,8 @@ def scan_secrets(documents: DataFrame, least_novelty: float = 0.85) -> DataFrame
     Needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
     input row: doc_id and spans, an array of (kind, start, end, novelty) by start, in
     code points with the end exclusive.  Known forms are always reported; other
-    strings from ``least_novelty`` on, a compressed byte per byte being 1.  NULL and
-    empty texts have no spans.
+    strings from ``least_novelty`` on, a compressed byte per byte being 1, or if they
+    are as novel as random strings of their kind.  NULL and empty texts have no spans.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                ("novelty", pa.float64())]))
