@@ -3,9 +3,10 @@
 Random planes deal the vectors into small buckets, whose members give every vector
 its first neighbours.  Then neighbours of neighbours are compared with each other
 again and again, as they are likely to be near as well.  Lists whose last entry
-still reaches the threshold are saturated and get room for more.  Some vectors are
-compared with all others to audit how many links the graph has found, which tells when
-to stop.  At last, vectors that links join are compared with each other exactly.
+still reaches the threshold are saturated and get room for more.  Lists hold only the
+nearest, so the links that join all near members of a bucket are kept besides them.
+Some vectors are compared with all others to audit how many links the graph has
+found, which tells when to stop.  At last, vectors that links join are compared with each other exactly.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from flowsight.llm.components import spanning_links
 from flowsight.llm.steps import in_block_pairs, map_groups
 from flowsight.llm.vectors import packed, signs, unit_rows, usable_vectors
 from flowsight.operators.graph import connected_components
@@ -36,11 +38,20 @@ def _best_partners(keep: int, threshold: float):
         cosine = np.where(sizes[:, None] == sizes, x @ x.T, -1.0)
         np.fill_diagonal(cosine, -2.0)
         top = np.argpartition(-cosine, min(keep, len(ids) - 1) - 1, axis=1)[:, :keep]
+        # Joined nodes need not be near each other, so only their link counts: it has the threshold as cosine.
+        joined, root = spanning_links(len(ids), *np.nonzero(np.triu(cosine >= threshold, 1)))
         u = np.repeat(np.arange(len(ids)), top.shape[1])
-        return pa.table({"u": ids[u], "w": ids[top.ravel()], "cosine": cosine[u, top.ravel()]})
+        return pa.table({"u": ids[np.concatenate([u, joined])], "w": ids[np.concatenate([top.ravel(), root])],
+                         "cosine": np.concatenate([cosine[u, top.ravel()], np.full(len(joined), threshold)])})
     return work
 
 
+def _enough_tables(threshold: float, bits: int, least: int) -> int:
+    """Tables in which nine of ten pairs at the threshold share a bucket at least once."""
+    missed = 1 - (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
+    return max(least, int(np.ceil(np.log(0.1) / np.log(missed)))) if 0 < missed < 1 else least
+
+
 def _count_links(threshold: float):
     """How many other vectors each one is linked with, between two blocks of a component."""
     def work(table: pa.Table) -> pa.Table:
@@ -65,7 +76,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, neighbours: int
     smallest one).  Vectors that are NULL, zero or hold NULL or non-finite numbers have no
     links, nor have vectors of different lengths with each other.  Equal vectors are
     one node that counts its copies.  The graph is refined until the audit finds
-    ``least_recall`` of all links joined, ``refinements`` times (1 or more) at most.
+    ``least_recall`` of all links joined.  Lists grow for ``refinements`` turns (1 or more);
+    if four times as many are not enough, a RuntimeError tells the recall.
     """
     def pack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,37 +89,49 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, neighbours: int
     count = nodes.count()
 
     # Bits per code so that a bucket has about bucket_rows vectors if they are spread evenly.
-    bits = max(0, min(60, (count // bucket_rows).bit_length()))
+    bits = max(0, min(54, (count // bucket_rows).bit_length()))
+    tables = _enough_tables(threshold, bits, tables)
+
+    def deal(turn: int) -> DataFrame:
+        """Partners from buckets of planes that are new in every turn."""
+        def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    x, _ = unit_rows(batch.column("vector").to_pylist())
+                    for t in range(tables):
+                        code = (signs(x, seed + turn * tables + t, bits) @ (1 << np.arange(bits, dtype=np.int64))
+                                if bits else np.zeros(len(x), np.int64))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(code.astype(np.int64) * tables + t), batch.column("node"), batch.column("vector")],
+                            names=["bucket", "node", "vector"])
+
+        dealt = saved(nodes.mapInArrow(buckets, "bucket long, node long, vector binary"))
+        # Buckets that dense regions overfill are dealt on by hash.
+        sizes = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("parts"))
+        part = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), "parts")
+        return map_groups(dealt.join(sizes, "bucket").withColumn("part", part).drop("parts"),
+                          ["bucket", "part"], ["node"], EDGES, _best_partners(neighbours, threshold))
 
-    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x, _ = unit_rows(batch.column("vector").to_pylist())
-                for t in range(tables):
-                    code = signs(x, seed + t, bits) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(x), np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(code.astype(np.int64) * tables + t), batch.column("node"), batch.column("vector")],
-                        names=["bucket", "node", "vector"])
-
-    dealt = saved(nodes.mapInArrow(buckets, "bucket long, node long, vector binary"))
-    # Buckets that dense regions overfill are dealt on by hash.
-    sizes = dealt.groupBy("bucket").agg(F.ceil(F.count("*") / (4 * bucket_rows)).alias("parts"))
-    first = map_groups(dealt.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("node", "bucket"), "parts")).drop("parts"),
-                       ["bucket", "part"], ["node"], EDGES, _best_partners(neighbours, threshold))
     truth = _audit(nodes, threshold, audited)
-    graph = None
-    found = first
-    for turn in range(refinements + 1):
+    graph = links = None
+    found = saved(deal(0))
+    for turn in range(4 * refinements + 1):
         every = found if graph is None else found.unionByName(graph)
+        near = found.filter(F.col("cosine") >= threshold).select("u", "w")
+        links = near if links is None else links.unionByName(near)
         # A list holds its nearest; near ones may fill more and more room.
         order = Window.partitionBy("u").orderBy(F.col("cosine").desc(), "w")
-        room = F.when(F.col("cosine") >= threshold, neighbours << turn).otherwise(neighbours)
+        room = F.when(F.col("cosine") >= threshold, neighbours << min(turn, refinements)).otherwise(neighbours)
         graph = saved(every.groupBy("u", "w").agg(F.max("cosine").alias("cosine"))
                       .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= room).drop("_n"))
         if turn:
-            groups = saved(connected_components(graph.filter(F.col("cosine") >= threshold), "u", "w"))
-            if turn == refinements or _recall(truth, groups) >= least_recall:
+            groups = saved(connected_components(links, "u", "w"))
+            recall = _recall(truth, groups)
+            if recall >= least_recall:
                 break
+            if turn == 4 * refinements:
+                raise RuntimeError(f"only {recall:.3f} of the audited links are joined after {turn} refinements")
+            links = groups.select(F.col("node").alias("u"), F.col("component").alias("w"))
         lists = graph.select(F.col("u").alias("centre"), F.col("w").alias("node")).unionByName(
             graph.select(F.col("w").alias("centre"), F.col("u").alias("node"))).distinct()
         drawn = Window.partitionBy("centre").orderBy(F.xxhash64("centre", "node", F.lit(turn)))
@@ -115,6 +139,7 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, neighbours: int
                    .unionByName(nodes.select(F.col("node").alias("centre"), "node")))
         found = map_groups(members.join(nodes.select("node", "vector"), "node"), ["centre"], ["node"], EDGES,
                            _best_partners(3, threshold))
+        found = saved(found.unionByName(deal(turn)) if turn else found)
 
     # Compare all vectors of a component with each other, which counts every link in it.
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
@@ -132,8 +157,11 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, neighbours: int
                     F.coalesce(F.coalesce("component_id", "vec_id") == F.col("vec_id"), F.lit(True)).alias("kept")))
 
 
-def _audit(nodes: DataFrame, threshold: float, audited: int) -> DataFrame:
-    """All links of ``audited`` vectors, drawn by hash, from comparing them with every vector."""
+def _audit(nodes: DataFrame, threshold: float, audited: int, least_links: int = 100, most: int = 4096) -> DataFrame:
+    """All links of ``audited`` vectors, drawn by hash, from comparing them with every vector.
+
+    Where links are rare, up to ``most`` vectors are drawn to find ``least_links``.
+    """
     sample = nodes.select("node", "vector").orderBy(F.xxhash64("node"), "node").limit(audited).collect()
     ids = np.array([r["node"] for r in sample], dtype=np.int64)
     drawn = [bytes(r["vector"]) for r in sample]
@@ -144,15 +172,24 @@ def _audit(nodes: DataFrame, threshold: float, audited: int) -> DataFrame:
             if n and drawn:
                 x, sizes = unit_rows(drawn + batch.column("vector").to_pylist())
                 own = np.asarray(batch.column("node"))
-                near = (x[:-n] @ x[-n:].T >= threshold) & (sizes[:-n, None] == sizes[-n:]) & (ids[:, None] != own)
-                a, b = np.nonzero(near)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(own[b])], names=["a", "b"])
+                for k in range(0, len(drawn), 256):
+                    some = slice(k, min(k + 256, len(drawn)))
+                    near = ((x[some] @ x[-n:].T >= threshold) & (sizes[some, None] == sizes[-n:])
+                            & (ids[some, None] != own))
+                    a, b = np.nonzero(near)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[some][a]), pa.array(own[b])], names=["a", "b"])
 
-    return saved(nodes.select("node", "vector").mapInArrow(compare, "a long, b long"))
+    truth = saved(nodes.select("node", "vector").mapInArrow(compare, "a long, b long"))
+    if len(sample) == audited < most and truth.count() < least_links:
+        return _audit(nodes, threshold, min(4 * audited, most), least_links, most)
+    return truth
 
 
 def _recall(truth: DataFrame, groups: DataFrame) -> float:
-    """Share of the audited links whose ends the graph has joined."""
-    at = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
+    """Share of the audited links whose ends the graph has joined; 1 if there are no links."""
+    def at(end: str) -> DataFrame:
+        return groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
+
     joined = truth.join(at("a"), "a", "left").join(at("b"), "b", "left")
-    return joined.agg(F.avg(F.coalesce(F.col("a_in") == F.col("b_in"), F.lit(False)).cast("double"))).first()[0] or 1.0
+    share = joined.agg(F.avg(F.coalesce(F.col("a_in") == F.col("b_in"), F.lit(False)).cast("double"))).first()[0]
+    return 1.0 if share is None else share
