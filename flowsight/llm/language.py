@@ -153,12 +153,17 @@ def identify_languages(documents: DataFrame, rows_per_language: int = 400, least
 
 
 def in_known_languages(documents: DataFrame, rows_per_language: int = 400) -> DataFrame:
-    """The documents, with all columns, whose text has a language; those that are ``und`` go."""
+    """The documents, with all columns, whose text has a language; those that are ``und`` go.
+
+    If nothing is labelled, no language is known, and every text with a letter stays.
+    """
     model, columns = fit_language_model(documents, rows_per_language), documents.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = _predicted(model, batch.column("text"), batch.column("_letters"))
-            yield batch.filter(pa.array(names != "und")).select(columns)
+            kept = batch.column("_letters")
+            if model is not None:
+                kept = pa.array(_predicted(model, batch.column("text"), kept)[0] != "und")
+            yield batch.filter(kept).select(columns)
 
     return _with_letters(documents).mapInArrow(keep, documents.schema)
