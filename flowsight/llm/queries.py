@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm.binary_search import binary_codes, nearest_codes
+from flowsight.llm.collocations import collocations
 from flowsight.llm.language import identify_languages
 from flowsight.llm.mixing import mix_sources
 from flowsight.llm.near_duplicates import near_duplicates
@@ -18,7 +19,8 @@ from flowsight.llm.quality import score_quality
 from flowsight.llm.secrets import scan_secrets
 from flowsight.llm.sharding import assign_shards
 from flowsight.llm.url_rules import judge_urls
-from flowsight.session import saved
+from flowsight.llm.warc import read_archives, write_archives
+from flowsight.session import new_output_dir, saved
 from flowsight.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -91,3 +93,17 @@ def search_nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest binary codes of every hundredth embedding among all embeddings."""
     codes = saved(binary_codes(read_table(spark, data_dir, "embeddings")))
     return nearest_codes(codes, F.col("vec_id") % 100 == 0, k=10)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives and lists the records that are read back from there."""
+    files = write_archives(read_table(spark, data_dir, "pages"), new_output_dir(spark, "archives"))
+    page = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).try_cast("long")
+    return read_archives(spark, files, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "problem")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    return collocations(read_table(spark, data_dir, "documents"))
