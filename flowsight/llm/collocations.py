@@ -6,16 +6,16 @@ both phrases that it consists of, without its last and without its first word, h
 been seen often enough, and it leaves after one full cycle.  So lengths are counted side
 by side, and a phrase that cannot be frequent is hardly ever counted.
 
-Which phrases are frequent so far is kept in a bit map of fixed size, found by hash.  A
-phrase takes part in a scan if its parts are in the present map but were not in the one
-of a full cycle ago.  This holds for exactly one cycle, so counts are exact, also for the
-few phrases that take part because hashes agree.
+These scans count by hash, which takes little room.  Hashes of phrases that are
+frequent so far stand in a bit map of fixed size.  A phrase takes part in a scan if its
+parts are in the present map but were not in the one of a full cycle ago.  A last scan
+counts the found phrases by their text, so hashes that agree do no harm.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 PAGE_BITS = 1 << 15  # of one row of Spark's bit maps
 _STEP = np.uint64(0xA24BAED4963EE407)
-COUNTS = "lang string, words int, phrase string, hash long, n long"
+COUNTED = "hash long, longest boolean, until int, n long"
 
 
 def _bits_of(array: pa.Array) -> np.ndarray:
@@ -60,25 +60,24 @@ def word_sequence(data: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndar
     return words, owner, follows
 
 
-class Active:
-    """Tells from two bit maps which phrases are counted in this scan."""
+class Phrases(NamedTuple):
+    """All phrases of one length in a slice of texts: where they start, and a number and a hash for equal ones."""
+    length: int
+    start: np.ndarray
+    ids: np.ndarray
+    marks: np.ndarray
+    parts: tuple[np.ndarray, np.ndarray] | None  # hashes without the last and without the first word
+    words: pa.Array
+    lang: pa.Array
 
-    def __init__(self, now: np.ndarray, earlier: np.ndarray):
-        self.now, self.earlier = now, earlier
+    def distinct(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One of each kind of the chosen phrases, and how many there are."""
+        _, sample, n = np.unique(self.ids[chosen], return_index=True, return_counts=True)
+        return chosen[sample], n
 
-    @staticmethod
-    def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        place = hashes & np.uint64(len(bits) * 8 - 1)
-        return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def __call__(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return (self._holds(self.now, first) & self._holds(self.now, last)
-                & ~(self._holds(self.earlier, first) & self._holds(self.earlier, last)))
-
-
-def phrase_counts(text: pa.Array, lang: pa.Array, active: Active, most_words: int,
-                  single: bool) -> Iterator[pa.RecordBatch]:
-    """How often each counted phrase occurs in the texts, in slices of bounded size."""
+def phrases(text: pa.Array, lang: pa.Array, most_words: int) -> Iterator[Phrases]:
+    """The phrases of whole texts by rising length, in slices of bounded size."""
     names = lang.dictionary_encode()
     name_hashes, name_of = _bits_of(names.dictionary), np.asarray(names.indices)
     for first_row, data, rows in slices(text):
@@ -86,90 +85,128 @@ def phrase_counts(text: pa.Array, lang: pa.Array, active: Active, most_words: in
         if not len(words):
             continue
         spelled = words.dictionary_encode()
-        word = np.asarray(spelled.indices).astype(np.int64)
-        tongue = name_of[first_row + owner]
+        word, tongue = np.asarray(spelled.indices).astype(np.int64), name_of[first_row + owner]
         hashes = _bits_of(spelled.dictionary)[word]
-        # Numbers from 0 for the different words of each language, and then for longer phrases.
         _, number = np.unique(tongue * np.int64(len(spelled.dictionary)) + word, return_inverse=True)
-        kinds = int(number.max()) + 1
+        kinds, langs = int(number.max()) + 1, names.dictionary.take(pa.array(tongue))
         at, ids, marks = np.arange(len(word)), number, mix64(name_hashes[tongue] + hashes)
-        for length in range(1, most_words + 1):
-            if length > 1:
-                # ``at`` holds the places where a phrase of the last length begins; two in a row make a longer one.
-                pair = np.flatnonzero((np.diff(at) == 1) & follows[np.minimum(at[:-1] + length - 1, len(word) - 1)])
-                parts = marks[pair], marks[pair + 1]
-                at, marks = at[pair], mix64(marks[pair] * _STEP + hashes[at[pair] + length - 1])
-                _, ids = np.unique(ids[pair] * np.int64(kinds) + number[at + length - 1], return_inverse=True)
-                chosen = np.flatnonzero(active(*parts))
-            else:
-                chosen = at if single else at[:0]
-            if not len(at):
-                break
-            if not len(chosen):
-                continue
-            _, sample, n = np.unique(ids[chosen], return_index=True, return_counts=True)
-            sample = chosen[sample]
-            start = at[sample]
-            columns = [words.take(pa.array(start + i)) for i in range(length)]
-            phrase = columns[0] if length == 1 else pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string()))
-            yield pa.RecordBatch.from_arrays([
-                names.dictionary.take(pa.array(tongue[start])).cast(pa.string()), pa.array(np.full(len(start), length, np.int32)),
-                phrase.cast(pa.string()), pa.array(marks[sample].view(np.int64)), pa.array(n)],
-                names=["lang", "words", "phrase", "hash", "n"])
-
-
-def _bit_map(frequent: DataFrame, bits: int) -> np.ndarray:
-    """The hashes of frequent phrases as a map of ``bits`` bits, which is all that reaches the driver."""
-    place = F.col("hash").bitwiseAND(F.lit(bits - 1))
-    out = np.zeros(bits // 8, dtype=np.uint8)
+        yield Phrases(1, at, ids, marks, None, words, langs)
+        for length in range(2, most_words + 1):
+            # Two phrases of the last length that begin at neighbouring words make a longer one.
+            pair = np.flatnonzero((np.diff(at) == 1) & follows[np.minimum(at[:-1] + length - 1, len(word) - 1)])
+            parts = marks[pair], marks[pair + 1]
+            at, ids = at[pair], ids[pair]
+            last = at + length - 1
+            marks = mix64(parts[0] * _STEP + hashes[last])
+            _, ids = np.unique(ids * np.int64(kinds) + number[last], return_inverse=True)
+            yield Phrases(length, at, ids, marks, parts, words, langs)
+
+
+def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash has its bit set."""
+    place = hashes & np.uint64(len(bits) * 8 - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _scanned(found: Phrases, maps: list[np.ndarray | None], step: int, most_words: int) -> pa.RecordBatch | None:
+    """Counts by hash of the phrases that take part in scan ``step``, and the last scan of each.
+
+    ``maps`` are those of a full cycle ago up to now; None stands for the time before the first scan.
+    """
+    if found.parts is None:
+        since = np.full(len(found.start), 0 if maps[0] is None else -1)
+    else:
+        # A phrase has been active since the first map that holds both its parts.
+        held = [np.zeros(len(found.start), bool) if m is None else in_map(m, found.parts[0]) & in_map(m, found.parts[1])
+                for m in maps]
+        since = np.where(held[-1] & ~held[0], step + 1 - np.sum(held, axis=0), -1)
+    chosen = np.flatnonzero(since >= 0)
+    if not len(chosen):
+        return None
+    sample, n = found.distinct(chosen)
+    return pa.RecordBatch.from_arrays([
+        pa.array(found.marks[sample].view(np.int64)), pa.array(np.full(len(n), found.length == most_words)),
+        pa.array((since[sample] + len(maps) - 2).astype(np.int32)), pa.array(n)], names=["hash", "longest", "until", "n"])
+
+
+def _named(found: Phrases, bits: np.ndarray) -> pa.RecordBatch | None:
+    """Counts by text of the phrases in the map."""
+    sample, n = found.distinct(np.flatnonzero(in_map(bits, found.marks)))
+    start = found.start[sample]
+    columns = [found.words.take(pa.array(start + i)) for i in range(found.length)]
+    phrase = columns[0] if found.length == 1 else pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string()))
+    return pa.RecordBatch.from_arrays([
+        found.lang.take(pa.array(start)).cast(pa.string()), pa.array(np.full(len(n), found.length, np.int32)),
+        phrase.cast(pa.string()), pa.array(n)], names=["lang", "words", "phrase", "n"])
+
+
+def _totals(found: Phrases) -> pa.RecordBatch:
+    """The number of all words of each language, as a phrase of no words."""
+    lang = found.lang.value_counts()
+    return pa.RecordBatch.from_arrays([
+        lang.field("values").cast(pa.string()), pa.array(np.zeros(len(lang), np.int32)), pa.array([""] * len(lang)),
+        lang.field("counts")], names=["lang", "words", "phrase", "n"])
+
+
+def _with_bits(bits: np.ndarray, frequent: DataFrame) -> np.ndarray:
+    """The map with the hashes of more phrases.  No more than the map's size reaches the driver."""
+    place, out = F.col("hash").bitwiseAND(F.lit(len(bits) * 8 - 1)), bits.copy()
     pages = frequent.groupBy(F.floor(place / PAGE_BITS).alias("page")).agg(
         F.bitmap_construct_agg(place % PAGE_BITS).alias("bits"))
     for row in pages.collect():
         start = row["page"] * PAGE_BITS // 8
-        out[start: start + PAGE_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+        out[start: start + PAGE_BITS // 8] |= np.frombuffer(row["bits"], np.uint8)
     return out
 
 
-def frequent_phrases(documents: DataFrame, most_words: int = 3, least_count: int = 10, shards: int = 4,
-                     map_bits: int = 1 << 26) -> tuple[DataFrame, DataFrame]:
-    """(lang, words, phrase, n) of all phrases that occur often enough, and (lang, n) of all words.
+def frequent_phrases(documents: DataFrame, most_words: int = 3, least_count: int = 10, shards: int = 2,
+                     map_bits: int = 1 << 26) -> DataFrame:
+    """(lang, words, phrase, n) of all phrases that occur often enough.
 
-    Needs ``text`` and ``lang``.  ``map_bits``, a power of two from 32,768 on, bounds what is
-    sent to the tasks.  A map that is too small for the corpus only means more counting.
+    Needs ``text`` and ``lang``, and reads them in every scan.  A phrase of no words stands
+    for all words of its language.  ``map_bits``, a power of two from 32,768 on, bounds what
+    is sent to the tasks.  A map that is too small for the corpus only means more counting.
     """
     spark = documents.sparkSession
     folder = new_output_dir(spark, "phrases")
-    # Dealt row by row, so that neither copies nor one source fill a shard.
-    documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"),
-                     F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")
-                     ).write.partitionBy("shard").parquet(f"{folder}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    maps = [np.zeros(map_bits // 8, dtype=np.uint8)]
-    counts: list[DataFrame] = []
-    while True:
-        step = len(counts)
-        earlier = maps[step - shards] if step >= shards else maps[0] * 0
-        if step >= shards and (maps[step] == earlier).all():
-            break
-        both = spark.sparkContext.broadcast((maps[step], earlier))
-        single = step < shards
-
-        def count(batches: Iterator[pa.RecordBatch], both=both, single=single) -> Iterator[pa.RecordBatch]:
-            active = Active(*both.value)
+    texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
+                             F.col("text").cast("string").alias("text")).filter("text is not null")
+    shard = F.pmod(F.xxhash64("text", "lang"), F.lit(shards))
+    longest = np.zeros(map_bits // 8, dtype=np.uint8)
+    maps: list[np.ndarray | None] = [None] * shards + [longest]
+    step, open_counts = 0, None
+    while maps[0] is None or (maps[0] != maps[-1]).any():
+        sent = spark.sparkContext.broadcast(maps)
+
+        def scan(batches: Iterator[pa.RecordBatch], sent=sent, step=step) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from phrase_counts(batch.column("text"), batch.column("lang"), active, most_words, single)
-
-        (texts.filter(F.col("shard") == step % shards).select("text", "lang").mapInArrow(count, COUNTS)
-         .groupBy("lang", "words", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
-         .write.parquet(f"{folder}/counts-{step}"))
-        counts.append(spark.read.schema(COUNTS).parquet(f"{folder}/counts-{step}"))
-        so_far = reduce(DataFrame.unionByName, counts).filter(F.col("words") < most_words)
-        maps.append(_bit_map(so_far.groupBy("lang", "words", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"))
-                             .filter(F.col("n") >= least_count), map_bits))
-        both.unpersist()
-    total = reduce(DataFrame.unionByName, counts)
-    frequent = total.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
-    return saved(frequent), total.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+                for found in phrases(batch.column("text"), batch.column("lang"), most_words):
+                    counted = _scanned(found, sent.value, step, most_words)
+                    if counted is not None:
+                        yield counted
+
+        new = texts.filter(shard == step % shards).mapInArrow(scan, COUNTED)
+        # Counts go on until the phrase's cycle is over.  After that only frequent phrases matter.
+        (new if open_counts is None else new.unionByName(open_counts)).groupBy("hash", "longest").agg(
+            F.max("until").alias("until"), F.sum("n").alias("n")).filter(
+            (F.col("until") > step) | (F.col("n") >= least_count)).write.parquet(f"{folder}/{step}")
+        counts = spark.read.schema(COUNTED).parquet(f"{folder}/{step}")
+        frequent, open_counts = counts.filter(F.col("n") >= least_count), counts.filter(F.col("until") > step)
+        longest = _with_bits(longest, frequent.filter("longest"))
+        maps = [*maps[1:], _with_bits(maps[-1], frequent.filter("not longest"))]
+        sent.unpersist()
+        step += 1
+    sent = spark.sparkContext.broadcast((maps[-1], longest))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in phrases(batch.column("text"), batch.column("lang"), most_words):
+                if found.length == 1:
+                    yield _totals(found)
+                yield _named(found, sent.value[found.length == most_words])
+
+    return saved(texts.mapInArrow(name, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase")
+                 .agg(F.sum("n").alias("n")).filter((F.col("n") >= least_count) | (F.col("words") == 0)))
 
 
 def _weakest_cut(frequent: DataFrame) -> DataFrame:
@@ -212,7 +249,7 @@ def _first_of_each(rows: DataFrame, group: str, order: list[Column], most: int)
 
 
 def collocations(documents: DataFrame, most_words: int = 3, least_count: int = 10, most_inside: int = 50,
-                 best: int = 2000, shards: int = 4, map_bits: int = 1 << 26) -> DataFrame:
+                 best: int = 2000, shards: int = 2, map_bits: int = 1 << 26) -> DataFrame:
     """The strongest phrases of each language.
 
     Needs ``text`` and ``lang``; other columns are ignored.  Texts are cut at ``.,;:!?``
@@ -226,7 +263,8 @@ def collocations(documents: DataFrame, most_words: int = 3, least_count: int = 1
     words of the language) and score.  A NULL language is ``und``.  NULL and empty texts
     have no words, and an empty table gives an empty result.
     """
-    frequent, totals = frequent_phrases(documents, most_words, least_count, shards, map_bits)
+    found = frequent_phrases(documents, most_words, least_count, shards, map_bits)
+    frequent, totals = found.filter("words > 0"), found.filter("words = 0")
     scored = _weakest_cut(frequent)
     longer = _within_longer(frequent, most_words)
     kept = scored.join(longer, (F.col("lang") == F.col("_lang")) & (F.col("phrase") == F.col("_phrase")), "left").filter(

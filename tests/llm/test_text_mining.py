@@ -139,7 +139,7 @@ def strongest(rows: list, most_words: int, least: int, best: int) -> set:
             for i, (s, a, p, l, r) in enumerate(sorted(found)[:best], 1)}
 
 
-@pytest.mark.parametrize("most_words, shards, map_bits", [(3, 4, 1 << 16), (4, 3, 1 << 15), (2, 1, 1 << 26)])
+@pytest.mark.parametrize("most_words, shards, map_bits", [(3, 2, 1 << 26), (4, 3, 1 << 15), (2, 1, 1 << 16)])
 def test_collocations_match_a_full_count(spark, most_words, shards, map_bits):
     rng = random.Random(7)
     vocabulary = ["New", "york", "times", "the", "a", "größe", "漢字", "rare1", "rare2", "of"]
