@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsight.operators.joins import join_statistics
 from flowsight.operators.stats import (
     connection_flags, destination_stats, host_keys, pair_stats, service_flags, with_host_ints)
 from flowsight.schemas import BYTES, DPORT, FLOW_COLUMNS, PACKETS
@@ -44,14 +45,13 @@ def enrich_flows(flows: DataFrame, host_key: str = "int", keep: list[str] = ())
     and 0 for pair and service columns.  Columns named in ``keep`` ride
     along unchanged after the enriched columns.
 
-    The three joins shuffle the flows by destination, source and pair; the
-    statistics have one row per key, so adaptive execution broadcasts them
-    when they are small and splits the flow side of a skewed host otherwise.
+    The three joins deal the flows by destination, source and pair; a host or
+    pair with very many flows is spread over all tasks.
     """
     src, dst = host_keys(host_key)
     base = service_flags(connection_flags(with_host_ints(flows.select(*FLOW_COLUMNS, *keep))))
 
-    by_dst = destination_stats(base, host_key)
+    by_dst = destination_stats(base, host_key, size="__flows")
     by_src = (base.groupBy(src).agg(
         F.count_distinct(dst).alias("unique_dst_per_src"),
         F.count_distinct(DPORT).alias("dst_port_diversity"),
@@ -60,13 +60,14 @@ def enrich_flows(flows: DataFrame, host_key: str = "int", keep: list[str] = ())
         F.count_if("is_c4_candidate").alias("c4_flows_from_src"),
         F.count_if(F.col("is_c4_candidate") & F.col("is_long_flow")).alias("c4_long_flows_from_src"),
         F.count_if(F.col("is_c4_candidate") & F.col("is_big_payload"))
-        .alias("c4_big_payload_flows_from_src")))
+        .alias("c4_big_payload_flows_from_src"),
+        F.count(F.lit(1)).alias("__flows")))
     by_src = service_counts_ratios(by_src)
     by_pair = pair_stats(base, host_key)
 
-    out = (base.join(by_dst, dst, "left")
-           .join(by_src, src, "left")
-           .join(by_pair, [src, dst], "left"))
+    out = join_statistics(base, by_dst, [dst], "__flows")
+    out = join_statistics(out, by_src, [src], "__flows")
+    out = join_statistics(out, by_pair, [src, dst], "c3_flow_count")
     out = out.withColumns({
         "unique_src_per_dst": F.coalesce("unique_src_per_dst", F.lit(1).cast("long")),
         "total_packets_to_dst": F.coalesce("total_packets_to_dst", F.col(PACKETS)),

@@ -53,13 +53,14 @@ def _keyed(flows: DataFrame, host_key: str) -> DataFrame:
     return with_host_ints(flows) if host_key == "int" else flows
 
 
-def destination_stats(flows: DataFrame, host_key: str = "int") -> DataFrame:
-    """Per destination host: distinct sources, total packets and bytes received."""
+def destination_stats(flows: DataFrame, host_key: str = "int", size: str | None = None) -> DataFrame:
+    """Per destination host: distinct sources, total packets and bytes received; ``size`` may name a count of flows."""
     src, dst = host_keys(host_key)
     return (_keyed(flows, host_key).groupBy(dst).agg(
         F.count_distinct(src).alias("unique_src_per_dst"),
         _total(PACKETS).alias("total_packets_to_dst"),
-        _total(BYTES).alias("total_bytes_to_dst")))
+        _total(BYTES).alias("total_bytes_to_dst"),
+        *([F.count(F.lit(1)).alias(size)] if size else [])))
 
 
 def source_stats(flows: DataFrame, host_key: str = "int") -> DataFrame:

@@ -16,10 +16,9 @@ from flowsight.ml.classifier import FlowClassifier
 from flowsight.ml.scaling import class_weights, standardize
 from flowsight.ml.split import stratified_split
 from flowsight.plans import capture, models, scoring, training
-from flowsight.ml.tuning import tune_classifier
 from flowsight.sources.captures import decode_captures, read_captures, report_of
 from flowsight.sources.csv import read_flows, write_flows
-from flowsight.session import new_output_dir
+from flowsight.session import new_output_dir, saved
 from flowsight.tables import read_table
 
 
@@ -299,10 +298,7 @@ def run_model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = FlowClassifier.load(fresh, folder)
     if loaded.features != model.features:
         raise ValueError("loaded feature list differs from the saved one")
-    flows = _flows(spark, data_dir)
-    carried = flows.withColumns({"__raw_sport": F.col(SPORT), "__raw_dport": F.col(DPORT)})
-    matrix = features.feature_matrix(enrich.enrich_flows(carried, keep=list(training.RAW_PORTS)),
-                                     extra=list(training.RAW_PORTS))
+    matrix = scoring.scoring_matrix(_flows(spark, data_dir))
     both = loaded.predict(model.predict(matrix, "__c1", "prediction_saved"),
                           "__c2", "prediction_loaded")
     return both.select(*IDENTITY[:3], F.col("__raw_sport").alias(SPORT),
@@ -324,15 +320,15 @@ def run_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix = features.feature_matrix(enrich.enrich_flows(_flows(spark, data_dir)))
+    matrix = saved(features.feature_matrix(enrich.enrich_flows(_flows(spark, data_dir))))
     return standardize(matrix, features.FEATURES)
 
 
 def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = models.trained_model(spark, data_dir)
     ts = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir), raw_ports=True)
-    train = stratified_split(ts, by=training.SPLIT_BY).where(~F.col("is_holdout"))
-    return model.predict(train).select(*_raw_identity(), "label_code", "predicted_code")
+    train = saved(stratified_split(ts, by=training.SPLIT_BY).where(~F.col("is_holdout")))
+    return model.predict(scoring.over_all_cores(train)).select(*_raw_identity(), "label_code", "predicted_code")
 
 
 # --- capture jobs -------------------------------------------------------------------
@@ -378,15 +374,5 @@ def run_write_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_flows(spark, folder)
 
 
-def run_tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    ts = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir)).checkpoint()
-    rows, model = tune_classifier(ts)
-    model.save(new_output_dir(spark, "tuned-model"))
-    return spark.createDataFrame(
-        [(r["learning_rate"], r["tree_size"], r["l2"], r["mean_accuracy"], r["is_best"])
-         for r in rows],
-        "learning_rate double, tree_size int, l2 double, mean_accuracy double, is_best boolean")
-
-
 def run_capture_decode_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_of(decode_captures(_captures(spark, data_dir)))
