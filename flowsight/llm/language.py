@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flowsight.llm.text_arrays import lower_ascii, slices
+from flowsight.session import saved
 
 FEATURES = 4096
+PROFILE_ROWS = 512  # whose profiles are in memory at once
+# A text is in no known language from this share of the way on that leads from the farthest
+# hundredth of labelled texts to a text whose bits tell nothing.
+FARTHEST = 0.6
 
 
 def held_out(doc_id: Column) -> Column:
@@ -71,20 +76,27 @@ class LanguageModel:
         self.w, self.b = w, b
         right = (weight * (np.sign(x @ w + b) == target)).sum(axis=0)
         self.trust = np.maximum(right - 0.5, 1e-3) / np.maximum(right - 0.5, 1e-3).sum() if len(right) else right
+        usual = float(np.quantile(self._losses(x).min(axis=1), 0.99))
+        self.too_far = usual + FARTHEST * (np.log(2) - usual) if len(right) else np.inf
 
-    def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number of the best language, and the probability of each."""
-        bits = np.clip((x - self.middle) @ self.w + self.b, -15, 15)
-        loss = np.log1p(np.exp(-bits[:, None, :] * self.code[None])) @ self.trust
+    def _losses(self, x: np.ndarray) -> np.ndarray:
+        """Distance of each centred profile to each codeword; log 2 if the bits tell nothing."""
+        bits = np.clip(x @ self.w + self.b, -15, 15)
+        return np.log1p(np.exp(-bits[:, None, :] * self.code[None])) @ self.trust
+
+    def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of the best language, the probability of each, and whether even the best is too far away."""
+        loss = self._losses(x - self.middle)
         power = np.exp(-4 * (loss - loss.min(axis=1, keepdims=True)))
-        return loss.argmin(axis=1), power / power.sum(axis=1, keepdims=True)
+        return loss.argmin(axis=1), power / power.sum(axis=1, keepdims=True), loss.min(axis=1) > self.too_far
 
 
-def fit_language_model(documents: DataFrame, rows_per_language: int = 400) -> LanguageModel | None:
+def fit_language_model(documents: DataFrame, rows_per_language: int = 400, most_rows: int = 16_000) -> LanguageModel | None:
     """Learns from at most ``rows_per_language`` labelled documents of each language.
 
-    They are drawn by the hash of their id from those that are not held out.
-    Returns None if there are none.
+    They are drawn by the hash of their id from those that are not held out.  With very
+    many languages each has fewer, at least one, so that all profiles together, 8 KB each,
+    are about ``most_rows``.  Returns None if there are none.
     """
     chosen = (documents.filter(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull())
               .select("doc_id", "lang").withColumn("_deal", F.pmod(F.hash("doc_id"), F.lit(16))))
@@ -92,14 +104,16 @@ def fit_language_model(documents: DataFrame, rows_per_language: int = 400) -> La
     for group in (["lang", "_deal"], ["lang"]):
         order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
         chosen = chosen.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= rows_per_language)
-    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"))
+    chosen = saved(chosen.select(F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"), "_n"))
+    chosen = chosen.filter(F.col("_n") <= max(1, most_rows // max(1, chosen.filter("_n = 1").count()))).drop("_n")
 
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, rows in slices(batch.column("text")):
+            for first, data, rows in slices(batch.column("text"), most_rows=PROFILE_ROWS):
+                profile = ngram_profile(data, rows).astype(np.float16)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("lang").slice(first, len(rows) - 1),
-                    pa.array([v.tobytes() for v in ngram_profile(data, rows)], type=pa.binary())], names=["lang", "profile"])
+                    pa.array([v.tobytes() for v in profile], type=pa.binary())], names=["lang", "profile"])
 
     # The broadcast side holds the sample alone: a fixed number of ids for each language.
     got = (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
@@ -108,7 +122,7 @@ def fit_language_model(documents: DataFrame, rows_per_language: int = 400) -> La
     if not got:
         return None
     got.sort(key=lambda r: (r["lang"], bytes(r["profile"])))
-    return LanguageModel(np.frombuffer(b"".join(r["profile"] for r in got), np.float32).reshape(len(got), -1),
+    return LanguageModel(np.frombuffer(b"".join(r["profile"] for r in got), np.float16).astype(np.float32).reshape(len(got), -1),
                          [r["lang"] for r in got])
 
 
@@ -116,8 +130,8 @@ def _predicted(model: LanguageModel | None, text: pa.Array, letters: pa.Array) -
     """The language and score of each text of a batch."""
     names, scores = np.full(len(text), "und", dtype=object), np.zeros(len(text))
     if model is not None:
-        for first, data, rows in slices(text):
-            best, chances = model.predict(ngram_profile(data, rows))
+        for first, data, rows in slices(text, most_rows=PROFILE_ROWS):
+            best, chances, _ = model.predict(ngram_profile(data, rows))
             names[first: first + len(best)] = np.array(model.names, dtype=object)[best]
             scores[first: first + len(best)] = chances.max(axis=1)
         none = ~np.asarray(letters)
@@ -152,18 +166,21 @@ def identify_languages(documents: DataFrame, rows_per_language: int = 400, least
         "ambiguous", F.col("score") < least_score)
 
 
-def in_known_languages(documents: DataFrame, rows_per_language: int = 400) -> DataFrame:
-    """The documents, with all columns, whose text has a language; those that are ``und`` go.
+def in_known_languages(documents: DataFrame, rows_per_language: int = 400, least_bytes: int = 50) -> DataFrame:
+    """The documents, with all columns, whose text is in a language that the labelled ones show.
 
-    If nothing is labelled, no language is known, and every text with a letter stays.
+    A text goes if it has no letter or is NULL, or if it is far from every language's
+    codeword.  Texts of fewer than ``least_bytes`` bytes tell too little and stay if they
+    have a letter, as do all if at most one language is labelled.
     """
     model, columns = fit_language_model(documents, rows_per_language), documents.columns
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = batch.column("_letters")
-            if model is not None:
-                kept = pa.array(_predicted(model, batch.column("text"), kept)[0] != "und")
-            yield batch.filter(kept).select(columns)
+            kept = np.asarray(batch.column("_letters")).copy()
+            for first, data, rows in slices(batch.column("text"), most_rows=PROFILE_ROWS) if model else ():
+                far = model.predict(ngram_profile(data, rows))[2]
+                kept[first: first + len(far)] &= ~far | (np.diff(rows) < least_bytes)
+            yield batch.filter(pa.array(kept)).select(columns)
 
     return _with_letters(documents).mapInArrow(keep, documents.schema)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flowsight.llm.components import spanning_links
-from flowsight.llm.steps import in_block_pairs, map_groups
+from flowsight.llm.steps import drawn, in_block_pairs, map_groups
 from flowsight.llm.vectors import packed, signs, unit_rows, usable_vectors
 from flowsight.operators.graph import connected_components
 from flowsight.session import saved
@@ -134,8 +134,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, neighbours: int
             links = groups.select(F.col("node").alias("u"), F.col("component").alias("w"))
         lists = graph.select(F.col("u").alias("centre"), F.col("w").alias("node")).unionByName(
             graph.select(F.col("w").alias("centre"), F.col("u").alias("node"))).distinct()
-        drawn = Window.partitionBy("centre").orderBy(F.xxhash64("centre", "node", F.lit(turn)))
-        members = (lists.withColumn("_n", F.row_number().over(drawn)).filter(F.col("_n") <= 3 * neighbours).drop("_n")
+        shuffled = Window.partitionBy("centre").orderBy(F.xxhash64("centre", "node", F.lit(turn)))
+        members = (lists.withColumn("_n", F.row_number().over(shuffled)).filter(F.col("_n") <= 3 * neighbours).drop("_n")
                    .unionByName(nodes.select(F.col("node").alias("centre"), "node")))
         found = map_groups(members.join(nodes.select("node", "vector"), "node"), ["centre"], ["node"], EDGES,
                            _best_partners(3, threshold))
@@ -162,18 +162,18 @@ def _audit(nodes: DataFrame, threshold: float, audited: int, least_links: int =
 
     Where links are rare, up to ``most`` vectors are drawn to find ``least_links``.
     """
-    sample = nodes.select("node", "vector").orderBy(F.xxhash64("node"), "node").limit(audited).collect()
+    sample = drawn(nodes.select("node", "vector"), "node", audited)
     ids = np.array([r["node"] for r in sample], dtype=np.int64)
-    drawn = [bytes(r["vector"]) for r in sample]
+    chosen = [bytes(r["vector"]) for r in sample]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
-            if n and drawn:
-                x, sizes = unit_rows(drawn + batch.column("vector").to_pylist())
+            if n and chosen:
+                x, sizes = unit_rows(chosen + batch.column("vector").to_pylist())
                 own = np.asarray(batch.column("node"))
-                for k in range(0, len(drawn), 256):
-                    some = slice(k, min(k + 256, len(drawn)))
+                for k in range(0, len(chosen), 256):
+                    some = slice(k, min(k + 256, len(chosen)))
                     near = ((x[some] @ x[-n:].T >= threshold) & (sizes[some, None] == sizes[-n:])
                             & (ids[some, None] != own))
                     a, b = np.nonzero(near)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.llm.language import held_out
+from flowsight.llm.steps import drawn
 from flowsight.llm.text_arrays import slices, span_hashes, word_spans
 from flowsight.session import saved
 
@@ -147,8 +148,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 20
                       .mapInArrow(features, "doc_id long, features binary"))
     known = (labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
              .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")))
-    sample = (known.join(described, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "features")
-              .limit(sample_rows).collect())
+    sample = drawn(saved(known.join(described, "doc_id")), "doc_id", sample_rows, ties=["quality", "features"])
     matrix = lambda values: np.frombuffer(b"".join(values), np.float32).reshape(len(values), -1)
     model = QualityModel(matrix([r["features"] for r in sample]), np.array([r["quality"] for r in sample])) if sample else None
 

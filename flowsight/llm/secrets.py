@@ -13,7 +13,6 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -25,13 +24,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A line break, also one that is escaped in a quoted string.
-BREAK = r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+# A line's end, also one that is escaped in a quoted string, and the blanks around it.
+END = r"(?:\r?\n|(?:\\r)?\\n)"
+BREAK = rf"[\x20\t]*{END}[\x20\t]*"
 # After a sensitive word, but not over the dashes of a key block; and after the head of a private key block.
 SENSITIVE = re.compile(
     r"(?:(?:auth|bearer|credential|private|signature|passphrase|pwd|key|secret|token|password)(?:(?!-----).){0,24}?"
     r"(?<![A-Za-z0-9+/_=-])|-----BEGIN\x20[A-Z0-9\x20]*PRIVATE\x20KEY[A-Z\x20]*-----"
-    rf"(?:{BREAK}[A-Z-]+:[^\n\\]*)*(?:{BREAK})+)([A-Za-z0-9+/_=-]{{20,}})", re.IGNORECASE | re.ASCII | re.DOTALL)
+    # Every blank can be read in one way only; otherwise many blank lines would take forever.
+    rf"[\x20\t]*(?:{END}[\x20\t]*[A-Z-]+:[^\r\n\\]*)*(?:{END}[\x20\t]*)+)([A-Za-z0-9+/_=-]{{20,}})",
+    re.IGNORECASE | re.ASCII | re.DOTALL)
 NEXT_LINE = re.compile(rf"{BREAK}([A-Za-z0-9+/_=-]+)(?=[\x20\t\"']*(?:\r?\n|\\|\Z))")
 BLOCK_END = re.compile(rf"{BREAK}-----END")
 ALPHABETS = ("0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ", "+/_=-")
@@ -54,26 +56,34 @@ def _added_bytes(data: bytes, known: bytes) -> int:
     return len(compressor.compress(data)) - len(compressor.compress(b""))
 
 
-@lru_cache(maxsize=4096)
-def _random_bytes(alphabet: str, length: int) -> int:
-    """Compressed bytes of a random string."""
-    return _added_bytes("".join(random.Random(length).choices(alphabet, k=length)).encode(), IDENTIFIERS)
-
-
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that text[start:end] adds after its surroundings, per byte."""
-    around = text[max(0, start - AROUND): start] + text[end: end + AROUND]
-    candidate = text[start:end].encode("utf-8", "replace")
+    """Compressed bytes that text[start:end] adds after its surroundings, per byte.
+
+    Copies of the string in its surroundings don't count as known.
+    """
+    own, size = text[start:end], end - start
+    around = (text[max(0, start - AROUND - size): start].replace(own, " " * size)[-AROUND:]
+              + text[end: end + AROUND + size].replace(own, " " * size)[:AROUND])
+    candidate = own.encode("utf-8", "replace")
     return _added_bytes(candidate, IDENTIFIERS + around.encode("utf-8", "replace")) / len(candidate)
 
 
-def random_novelty(candidate: str) -> float:
+# What random strings add by alphabet and length, once measured.
+_MEASURED: dict[tuple[str, int], float] = {}
+
+
+def random_novelty(candidate: str, most_length: int = 4096) -> float:
     """What a random string of the same length and kinds of characters adds, per byte.
 
     Long ones add less than a byte per byte: base64 carries 6 bits a character, hex 4.
+    Beyond ``most_length`` the share no longer changes.
     """
-    used = set(candidate)
-    return _random_bytes("".join(a for a in ALPHABETS if not used.isdisjoint(a)), len(candidate)) / len(candidate)
+    used, length = set(candidate), min(len(candidate), most_length)
+    alphabet = "".join(a for a in ALPHABETS if not used.isdisjoint(a))
+    if (alphabet, length) not in _MEASURED:
+        drawn = "".join(random.Random(length).choices(alphabet, k=length)).encode()
+        _MEASURED[alphabet, length] = _added_bytes(drawn, IDENTIFIERS) / length
+    return _MEASURED[alphabet, length]
 
 
 def _last_line_end(text: str, start: int, end: int) -> int:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -16,6 +16,19 @@ def unit_interval(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
+def drawn(rows: DataFrame, key: str, most: int, ties: list[str] = ()) -> list[Row]:
+    """At most ``most`` rows in the driver, drawn by the hash of ``key``.
+
+    A cut of the hashes leaves slightly more than that to be ranked, so the tasks together
+    send little more, however many they are.  ``rows`` is read twice and should be saved.
+    """
+    count = rows.count()
+    place = unit_interval(F.lit(5), key)
+    if count > most:
+        rows = rows.filter(place < (most + 6 * most ** 0.5 + 10) / count)
+    return rows.orderBy(place, key, *ties).limit(most).collect()
+
+
 def running_total(df: DataFrame, group: list[str], place: str, ties: list[str], value: str,
                   name: str, facts: DataFrame | None = None, bucket_rows: int = 5_000) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before this one in its group.

@@ -38,10 +38,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix64((sums[ends] - sums[starts]) * down[starts])
 
 
-def slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(column: pa.Array, most_bytes: int = 1 << 20,
+           most_rows: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cuts a text column into runs of whole rows: (first row, bytes, row offsets into them).
 
-    A run has at most ``most_bytes`` bytes, or one longer text.  NULL is an empty text.
+    A run has at most ``most_bytes`` bytes, or one longer text, and at most ``most_rows``
+    rows.  NULL is an empty text.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -52,6 +54,7 @@ def slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, n
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(at, at[first] + most_bytes, side="right")) - 1)
+        last = min(last, first + (most_rows or len(column)))
         yield first, raw[at[first]: at[last]], at[first: last + 1] - at[first]
         first = last
 

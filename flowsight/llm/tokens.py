@@ -8,6 +8,7 @@ pieces are recognised by their hash, and only new pieces go to the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
@@ -40,6 +41,8 @@ class PieceTokenizer:
         self.kinds = _byte_kinds()
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.uint16 if size <= 1 << 16 else np.uint32
+        added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
+        self.added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)", re.IGNORECASE)
         self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.most_cached = most_cached
         self._clear()
@@ -100,7 +103,23 @@ class PieceTokenizer:
         self.count = np.concatenate((self.count, count))[rank]
 
     def encode(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in one array, and where each row's begin (with a closing entry)."""
+        """Ids of all texts in one array, and where each row's begin (with a closing entry).
+
+        Texts with one of the tokenizer's added tokens, which are found before anything
+        else, go to the tokenizer whole.
+        """
+        ids, at = self._encode_pieces(data, rows)
+        raw = data.tobytes()
+        special = {int(np.searchsorted(rows, m.start(), side="right")) - 1 for m in self.added.finditer(raw)}
+        if not special:
+            return ids, at
+        parts = [ids[a:b] for a, b in zip(at[:-1], at[1:])]
+        for i in special:
+            text = raw[rows[i]: rows[i + 1]].decode("utf-8")
+            parts[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
+        return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+
+    def _encode_pieces(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, dtype=self.dtype), np.zeros(len(rows), dtype=np.int64)
         data = lower_ascii(data)
