@@ -19,10 +19,13 @@ width W = min(idle, active):
   earlier than it, else to the last start of an earlier bucket.  Packets are
   assigned by an equi-join on (conversation, bucket).
 * Sessions no longer than the active timeout are one flow.  Only longer
-  sessions need the sequential active-timeout chain, which runs over their
-  distinct timestamps (pre-aggregated, so at most one row per millisecond
-  whatever the packet rate), sorted within tasks and folded in Arrow batches
-  with constant state and a binary search per flow.
+  sessions need the chain of flow starts, in which each start depends on the
+  one before.  Their distinct timestamps, at most one row per millisecond
+  whatever the packet rate, are cut into blocks of many buckets.  For every
+  timestamp that could be a block's first start, the block's own task finds
+  the last start that follows from it.  One pass over these short maps then
+  picks each block's real first start, and the blocks fill in the rest.  So
+  an endless session is spread over as many tasks as it has blocks.
 
 Flow aggregates (count, sum, min, max, bit-or of flags, first packet by
 ``min_by``) are all partial aggregates, so hot flows combine map-side.
@@ -155,58 +158,121 @@ def _bucket_sessions(keyed: DataFrame, key: list[str], width_ms: int, idle_ms: i
     }).drop("__new")
 
 
-def _chain_fold(key: list[str], active_ms: int):
-    """mapInPandas function: flow starts of sessions sorted by (key, session, ts).
-
-    Rows are the distinct timestamps of long sessions.  The state carried
-    from one batch to the next is the current group and its current flow
-    start, so memory does not grow with the session.
+def _segments(batches: Iterator[pd.DataFrame], group: list[str],
+              values: list[str]) -> Iterator[tuple[tuple, list[np.ndarray]]]:
+    """The groups of sorted rows: their key and the arrays of their values, which must fit in memory."""
+    key, parts = None, []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = pdf[group]
+        change = (keys.ne(keys.shift()) & ~(keys.isna() & keys.shift().isna())).any(axis=1).to_numpy()
+        bounds = np.flatnonzero(np.r_[True, change[1:], True])
+        arrays = [pdf[v].to_numpy(dtype=np.int64) for v in values]
+        for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            own = tuple(None if pd.isna(k) else k for k in keys.iloc[lo])
+            if parts and own != key:
+                yield key, [np.concatenate(p) for p in zip(*parts)]
+                parts = []
+            key = own
+            parts.append([a[lo:hi] for a in arrays])
+    if parts:
+        yield key, [np.concatenate(p) for p in zip(*parts)]
+
+
+def _framed(rows: Iterator[tuple[tuple, dict[str, np.ndarray]]], group: list[str]) -> Iterator[pd.DataFrame]:
+    """Frames of many groups' results with the groups' keys."""
+    keys, found, size = [], [], 0
+
+    def frame() -> pd.DataFrame:
+        counts = [len(next(iter(f.values()))) for f in found]
+        named = {c: pd.Series([k[i] for k in keys], dtype=object).repeat(counts).to_numpy() for i, c in enumerate(group)}
+        return pd.DataFrame({**named, **{c: np.concatenate([f[c] for f in found]) for c in found[0]}})
+
+    for key, values in rows:
+        keys.append(key)
+        found.append(values)
+        size += len(next(iter(values.values())))
+        if size >= 10_000:
+            yield frame()
+            keys, found, size = [], [], 0
+    if size:
+        yield frame()
+
+
+def _last_starts(group: list[str], active_ms: int, block_ms: int):
+    """Per block and each timestamp that could be its first flow start: the last start that follows from it.
+
+    A start of an earlier block lies before this one, so the first start here is no
+    later than the first timestamp beyond the active timeout.
     """
-    group_cols = key + ["__sess"]
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_group: tuple | None = None
-        start: int | None = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            gkeys = pdf[group_cols].astype(object).where(pdf[group_cols].notna(), "\x00null")
-            change = (gkeys != gkeys.shift()).any(axis=1).to_numpy()
-            first_group = tuple(gkeys.iloc[0])
-            change[0] = first_group != last_group
-            ts = pdf["ts_ms"].to_numpy(dtype=np.int64)
-            bounds = np.flatnonzero(change).tolist() + [len(pdf)]
-            if bounds[0] != 0:
-                bounds = [0] + bounds
-            out_rows: list[int] = []
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                seg = ts[lo:hi]
-                if change[lo]:
-                    start = int(seg[0])
-                    out_rows.append(lo)
-                    i = 0
-                else:
-                    i = 0
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def maps():
+            for key, (ts,) in _segments(batches, group, ["ts_ms"]):
+                until = int(np.searchsorted(ts, key[-1] * block_ms + active_ms, side="right")) + 1
+                last = np.arange(min(until, len(ts)))
                 while True:
-                    j = int(np.searchsorted(seg, start + active_ms, side="right"))
-                    if j >= len(seg):
+                    onward = np.searchsorted(ts, ts[last] + active_ms, side="right")
+                    if (onward == len(ts)).all():
                         break
-                    start = int(seg[j])
-                    out_rows.append(lo + j)
-                    i = j
-            last_group = tuple(gkeys.iloc[-1])
-            if out_rows:
-                sel = pdf.iloc[out_rows]
-                yield pd.DataFrame({**{c: sel[c].to_numpy() for c in group_cols},
-                                    "__start": sel["ts_ms"].to_numpy(dtype=np.int64)})
-
-    return fold
+                    last = np.where(onward < len(ts), onward, last)
+                yield key, {"__first": ts[:len(last)], "__last": ts[last]}
+        yield from _framed(maps(), group)
+    return run
+
+
+def _first_starts(group: list[str], active_ms: int):
+    """The real first flow start of each block, from the maps of a session's blocks in their order."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def picked():
+            session, before = None, None
+            for key, (first, last) in _segments(batches, group, ["__first", "__last"]):
+                if key[:-1] != session:
+                    session, before = key[:-1], None
+                at = 0 if before is None else int(np.searchsorted(first, before + active_ms, side="right"))
+                if at < len(first):
+                    before = last[at]
+                    yield key, {"__first": first[at: at + 1]}
+        yield from _framed(picked(), group)
+    return run
+
+
+def _chain(group: list[str], active_ms: int):
+    """All flow starts of a block whose first timestamp is one."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def starts():
+            for key, (ts,) in _segments(batches, group, ["ts_ms"]):
+                at, found = 0, []
+                while at < len(ts):
+                    found.append(ts[at])
+                    at = int(np.searchsorted(ts, ts[at] + active_ms, side="right"))
+                yield key, {"__start": np.array(found, dtype=np.int64)}
+        yield from _framed(starts(), group)
+    return run
+
+
+def _flow_starts(stamps: DataFrame, session: list[str], active_ms: int, block_ms: int) -> DataFrame:
+    """The flow starts (``__start``) of long sessions, from their distinct timestamps."""
+    block = [*session, "__block"]
+    keys = [f for f in stamps.schema.fields if f.name in session] + [T.StructField("__block", T.LongType())]
+    number = lambda *names: T.StructType(keys + [T.StructField(n, T.LongType()) for n in names])
+    cut = stamps.select(*session, "ts_ms", F.floor(F.col("ts_ms") / F.lit(block_ms)).cast("long").alias("__block"))
+    maps = (cut.repartition(*block).sortWithinPartitions(*block, "ts_ms")
+            .mapInPandas(_last_starts(block, active_ms, block_ms), number("__first", "__last")))
+    firsts = (maps.repartition(*session).sortWithinPartitions(*block, "__first")
+              .mapInPandas(_first_starts(block, active_ms), number("__first")))
+    return (_join_on(cut, firsts, block).where("ts_ms >= __first").repartition(*block)
+            .sortWithinPartitions(*block, "ts_ms").mapInPandas(_chain(block, active_ms), number("__start"))
+            .drop("__block"))
 
 
 def assign_flows(packets: DataFrame, idle_timeout: float = TIMEOUT_S,
                  active_timeout: float = TIMEOUT_S, bidirectional: bool = True,
-                 key: list[str] | None = None) -> DataFrame:
-    """Adds ``__flow_start``, ``__session_start`` and the conversation key to every packet."""
+                 key: list[str] | None = None, block_buckets: int = 32) -> DataFrame:
+    """Adds ``__flow_start``, ``__session_start`` and the conversation key to every packet.
+
+    ``block_buckets`` buckets of a long session go to one task.
+    """
     idle_ms, active_ms = int(round(idle_timeout * 1000)), int(round(active_timeout * 1000))
     width = max(1, min(idle_ms, active_ms))
     keyed = _with_key(packets, bidirectional) if key is None else packets
@@ -216,16 +282,11 @@ def assign_flows(packets: DataFrame, idle_timeout: float = TIMEOUT_S,
     buckets = _bucket_sessions(keyed, key, width, idle_ms)
     long_sessions = F.col("__s_last") - F.col("__s_first") > F.lit(active_ms)
 
-    # Long sessions: fold over their distinct timestamps to find flow starts.
+    # Only long sessions have more than one flow start.
     long_buckets = buckets.where(long_sessions).select(*key, "__bucket", "__sess")
     stamps = _join_on(keyed.select(*key, "__bucket", "ts_ms"), long_buckets,
-                      key + ["__bucket"]).distinct()
-    schema = T.StructType([f for f in stamps.schema.fields if f.name in key + ["__sess"]]
-                          + [T.StructField("__start", T.LongType(), False)])
-    starts = (stamps.select(*key, "__sess", "ts_ms")
-              .repartition(*key, "__sess")
-              .sortWithinPartitions(*key, "__sess", "ts_ms")
-              .mapInPandas(_chain_fold(key, active_ms), schema)
+                      key + ["__bucket"]).select(*key, "__sess", "ts_ms").distinct()
+    starts = (_flow_starts(stamps, [*key, "__sess"], active_ms, width * block_buckets)
               .withColumn("__bucket", F.floor(F.col("__start") / F.lit(width)).cast("long"))
               .drop("__sess"))
 
