@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from flowsight.functions import flag_mask
 from flowsight.operators.assembly import KEY, TIMEOUT_S, _with_key
 from flowsight.schemas import (
-    BYTES, DPORT, DST, FLAGS, FLOW_COLUMNS, FLOW_SCHEMA, PROTOCOL, SPORT, SRC)
+    BYTES, DPORT, DST, FLAGS, FLOW_COLUMNS, FLOW_SCHEMA, PROTOCOL, SPORT, SRC, START)
 
 # Functions of this module run inside Python workers; ship them by value so
 # executors need not have the package installed.
@@ -94,11 +94,17 @@ def _flag_text(mask: int) -> str | None:
     return text or None
 
 
-def _state_function(idle_ms: int, active_ms: int):
+def _state_function(idle_ms: int, active_ms: int, tell_time: bool):
     def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if key[0] is None and key[2] is None:
             for _ in batches:
                 pass
+            if tell_time:
+                # Wakes up again whenever the watermark moves.
+                now = max(state.getCurrentWatermarkMs(), 0)
+                state.update((b"",))
+                state.setTimeoutTimestamp(now + 1)
+                yield pd.DataFrame({c: [now if c == START else None] for c in FLOW_COLUMNS})
             return
         watermark = state.getCurrentWatermarkMs()
         parts = [_columns(pdf.loc[pdf["ts_ms"] >= watermark]) for pdf in batches]
@@ -145,8 +151,13 @@ def _state_function(idle_ms: int, active_ms: int):
 
 def stream_flow_records(packets: DataFrame, lateness: str = DEFAULT_LATENESS,
                         idle_timeout: float = TIMEOUT_S,
-                        active_timeout: float = TIMEOUT_S) -> DataFrame:
-    """A streaming DataFrame of finished flows (the 11 flow columns), append mode."""
+                        active_timeout: float = TIMEOUT_S, tell_time: bool = False) -> DataFrame:
+    """A streaming DataFrame of finished flows (the 11 flow columns), append mode.
+
+    With ``tell_time``, and once a row without endpoints has arrived, each move of the
+    watermark also gives a row with the watermark as its start and NULLs elsewhere: all
+    flows that expired before it are out.
+    """
     keyed = _with_key(packets).select(
         *KEY, "packet_id", "ts_ms", *_FIRST,
         F.lit(1).cast("long").alias("n"),
@@ -155,7 +166,7 @@ def stream_flow_records(packets: DataFrame, lateness: str = DEFAULT_LATENESS,
         F.timestamp_millis(F.col("ts_ms")).alias("__event_time"))
     watermarked = keyed.withWatermark("__event_time", lateness)
     return (watermarked.groupBy(*KEY).applyInPandasWithState(
-        _state_function(int(idle_timeout * 1000), int(active_timeout * 1000)),
+        _state_function(int(idle_timeout * 1000), int(active_timeout * 1000), tell_time),
         outputStructType=FLOW_SCHEMA, stateStructType=_STATE,
         outputMode="append", timeoutConf="EventTimeTimeout"))
 
