@@ -16,7 +16,7 @@ from flowsight.ml.classifier import FlowClassifier
 from flowsight.ml.scaling import class_weights, standardize
 from flowsight.ml.split import stratified_split
 from flowsight.plans import capture, models, scoring, training
-from flowsight.sources.captures import decode_captures, read_captures, report_of
+from flowsight.sources.captures import decode_captures, report_of
 from flowsight.sources.csv import read_flows, write_flows
 from flowsight.session import new_output_dir, saved
 from flowsight.tables import read_table
@@ -333,13 +333,13 @@ def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- capture jobs -------------------------------------------------------------------
 
-def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    # One table file can hold many captures, so they are dealt to all cores before decoding.
-    return read_table(spark, data_dir, "captures").repartition(spark.sparkContext.defaultParallelism)
+def _captures(spark: SparkSession, data_dir: str, name: str = "captures") -> DataFrame:
+    # A table with fewer files than cores is dealt to all of them before decoding.
+    return scoring.over_all_cores(read_table(spark, data_dir, name))
 
 
 def run_read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_captures(_captures(spark, data_dir))
+    return capture.capture_packets(_captures(spark, data_dir), new_output_dir(spark, "packets"))
 
 
 def run_capture_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +348,7 @@ def run_capture_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sensor_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture.sensor_flow_export(read_table(spark, data_dir, "sensor_captures"),
+    return capture.sensor_flow_export(_captures(spark, data_dir, "sensor_captures"),
                                       new_output_dir(spark, "sensor-export"))
 
 

@@ -5,13 +5,14 @@ the watermark (latest event time seen minus the allowed lateness) are
 dropped.  Per conversation the state holds the packets of flows that are not
 yet final, pre-aggregated per distinct millisecond (count, bytes, flag bits
 and the first packet of that millisecond), so it grows with the open time
-span, not with the packet rate.
+span, not with the packet rate.  It is kept in buckets of time, and a batch
+reads and writes only the buckets that its packets fall into.
 
 A flow with start s and last packet L is final once the watermark W passes
 min(L + idle, s + active): every packet still to come has ts >= W, so it can
-neither join the flow nor change its start.  Final flows are emitted and
-dropped from the state; an event-time timeout wakes the conversation when
-its first open flow can expire.  Rows whose endpoints are all NULL only
+neither join the flow nor change its start.  A timer wakes the conversation
+when its first open flow may expire; then final flows are emitted and their
+buckets removed.  Rows whose endpoints are all NULL only
 advance event time (punctuation, e.g. to flush every flow at the end of a
 finite input).
 """
@@ -21,13 +22,14 @@ from __future__ import annotations
 import pickle
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from flowsight.functions import flag_mask
 from flowsight.operators.assembly import KEY, TIMEOUT_S, _with_key
@@ -41,7 +43,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DEFAULT_LATENESS = "1 hour"
 _FIRST = [SRC, DST, SPORT, DPORT, PROTOCOL]
 _CELL = ["ts_ms", "packet_id", "n", "bytes", "mask", *_FIRST]
-_STATE = T.StructType([T.StructField("cells", T.BinaryType(), False)])
+BUCKET_MS = 100_000
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _FLAG_LETTERS = "FSRPAU"
 
 
@@ -94,59 +97,123 @@ def _flag_text(mask: int) -> str | None:
     return text or None
 
 
-def _state_function(idle_ms: int, active_ms: int, tell_time: bool):
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+def _cut(cells: dict[str, np.ndarray], start: int, end: int | None = None) -> dict[str, np.ndarray]:
+    return {c: v[start:end] for c, v in cells.items()}
+
+
+class FlowAssembler(StatefulProcessor):
+    """The open flows of one conversation."""
+
+    def __init__(self, idle_ms: int, active_ms: int, tell_time: bool):
+        self.idle_ms, self.active_ms, self.tell_time = idle_ms, active_ms, tell_time
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buckets = handle.getMapState("buckets", "bucket long", "cells binary")
+        # A time that no open packet is earlier than, and when the conversation wakes up.
+        self.next = handle.getValueState("next", "first long, timer long")
+
+    def close(self) -> None:
+        pass
+
+    def _wake(self, first: int, timer: int) -> None:
+        known = self.next.get()
+        if known and known[1] != timer:
+            self.handle.deleteTimer(known[1])
+        if not known or known[1] != timer:
+            self.handle.registerTimer(timer)
+        self.next.update((first, timer))
+
+    def _clock(self, watermark: int) -> Iterator[pd.DataFrame]:
+        """Tells the watermark, and again whenever it moves."""
+        if self.tell_time:
+            self._wake(0, max(watermark, 0) + 1)
+            yield pd.DataFrame({c: [max(watermark, 0) if c == START else None] for c in FLOW_COLUMNS})
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
         if key[0] is None and key[2] is None:
-            for _ in batches:
+            for _ in rows:
                 pass
-            if tell_time:
-                # Wakes up again whenever the watermark moves.
-                now = max(state.getCurrentWatermarkMs(), 0)
-                state.update((b"",))
-                state.setTimeoutTimestamp(now + 1)
-                yield pd.DataFrame({c: [now if c == START else None] for c in FLOW_COLUMNS})
+            yield from self._clock(watermark)
             return
-        watermark = state.getCurrentWatermarkMs()
-        parts = [_columns(pdf.loc[pdf["ts_ms"] >= watermark]) for pdf in batches]
-        if state.exists:
-            parts.append(_unpack(state.get[0]))
-        parts = [p for p in parts if len(p["ts_ms"])]
+        parts = [p for p in (_columns(pdf.loc[pdf["ts_ms"] >= watermark]) for pdf in rows) if len(p["ts_ms"])]
         if not parts:
-            if state.exists and state.hasTimedOut:
-                state.remove()
             return
         cells = _per_millisecond(parts)
+        bucket = cells["ts_ms"] // BUCKET_MS
+        edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]).tolist()
+        for a, b in zip(edges[:-1], edges[1:]):
+            place, new = (int(bucket[a]),), _cut(cells, a, b)
+            old = self.buckets.getValue(place)
+            self.buckets.updateValue(place, (_pack(_per_millisecond([_unpack(old[0]), new]) if old else new),))
+        first, known = int(cells["ts_ms"][0]), self.next.get()
+        if not known or first < known[0]:
+            self._wake(first, first + min(self.idle_ms, self.active_ms) + 1)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark, known = timerValues.getCurrentWatermarkInMs(), self.next.get()
+        if not known or known[1] != expiredTimerInfo.getExpiryTimeInMs():
+            return
+        self.next.clear()
+        if key[0] is None and key[2] is None:
+            yield from self._clock(watermark)
+            return
+        places = sorted(k[0] for k in self.buckets.keys())
+        # Packets of final flows are older than the watermark.
+        old = [p for p in places if p * BUCKET_MS < watermark]
+        held = [_unpack(self.buckets.getValue((p,))[0]) for p in old]
+        if not held:
+            if places:
+                self._wake(places[0] * BUCKET_MS, places[0] * BUCKET_MS + min(self.idle_ms, self.active_ms) + 1)
+            return
+        cells = {c: np.concatenate([h[c] for h in held]) for c in _CELL}
         ts = cells["ts_ms"]
-        flow = _flows_of(ts, idle_ms, active_ms)
+        flow = _flows_of(ts, self.idle_ms, self.active_ms)
         heads = np.flatnonzero(np.r_[True, flow[1:] != flow[:-1]])
         tails = np.r_[heads[1:], len(ts)] - 1
-        expiry = np.minimum(ts[tails] + idle_ms, ts[heads] + active_ms)
-        final = expiry < watermark
-        done = int(np.count_nonzero(final))
+        expiry = np.minimum(ts[tails] + self.idle_ms, ts[heads] + self.active_ms)
         # Flows are in time order and a flow can only expire after the ones before it.
+        done = int(np.count_nonzero(expiry < watermark))
         if done:
-            h, t = heads[:done], tails[:done]
-            end = t + 1
-            rows = int(end[-1])
-            out = pd.DataFrame({
-                "flowStartMilliseconds": ts[h], "flowEndMilliseconds": ts[t],
-                "flowDurationMilliseconds": ts[t] - ts[h],
-                SRC: cells[SRC][h], DST: cells[DST][h],
-                SPORT: cells[SPORT][h], DPORT: cells[DPORT][h],
-                "packetTotalCount": np.add.reduceat(cells["n"][:rows], h),
-                "octetTotalCount": np.add.reduceat(cells["bytes"][:rows], h),
-                PROTOCOL: cells[PROTOCOL][h],
-                FLAGS: [_flag_text(int(m)) for m in np.bitwise_or.reduceat(cells["mask"][:rows], h)],
-            })
-            yield out[FLOW_COLUMNS]
+            yield _finished(cells, heads[:done], tails[:done])
+        kept = int(heads[done]) if done < len(heads) else len(ts)
+        for place, size, end in zip(old, (len(h["ts_ms"]) for h in held), np.cumsum([len(h["ts_ms"]) for h in held])):
+            if end <= kept:
+                self.buckets.removeKey((place,))
+            elif end - size < kept:
+                self.buckets.updateValue((place,), (_pack(_cut(cells, kept, int(end))),))
         if done < len(heads):
-            keep = int(heads[done])
-            state.update((_pack({c: v[keep:] for c, v in cells.items()}),))
-            state.setTimeoutTimestamp(int(expiry[done:].min()))
-        else:
-            state.remove()
-
-    return step
+            self._wake(int(ts[kept]), int(expiry[done]) + 1)
+        elif len(places) > len(old):
+            later = places[len(old)] * BUCKET_MS
+            self._wake(later, max(later + min(self.idle_ms, self.active_ms), watermark) + 1)
+
+
+def _finished(cells: dict[str, np.ndarray], heads: np.ndarray, tails: np.ndarray) -> pd.DataFrame:
+    """The flow rows of cells that lie in final flows."""
+    ts, rows = cells["ts_ms"], int(tails[-1]) + 1
+    return pd.DataFrame({
+        "flowStartMilliseconds": ts[heads], "flowEndMilliseconds": ts[tails],
+        "flowDurationMilliseconds": ts[tails] - ts[heads],
+        SRC: cells[SRC][heads], DST: cells[DST][heads],
+        SPORT: cells[SPORT][heads], DPORT: cells[DPORT][heads],
+        "packetTotalCount": np.add.reduceat(cells["n"][:rows], heads),
+        "octetTotalCount": np.add.reduceat(cells["bytes"][:rows], heads),
+        PROTOCOL: cells[PROTOCOL][heads],
+        FLAGS: [_flag_text(int(m)) for m in np.bitwise_or.reduceat(cells["mask"][:rows], heads)],
+    })[FLOW_COLUMNS]
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in a store with keys and timers."""
+    before = spark.conf.get(_PROVIDER, None)
+    spark.conf.set(_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_PROVIDER, before) if before else spark.conf.unset(_PROVIDER)
 
 
 def stream_flow_records(packets: DataFrame, lateness: str = DEFAULT_LATENESS,
@@ -154,6 +221,8 @@ def stream_flow_records(packets: DataFrame, lateness: str = DEFAULT_LATENESS,
                         active_timeout: float = TIMEOUT_S, tell_time: bool = False) -> DataFrame:
     """A streaming DataFrame of finished flows (the 11 flow columns), append mode.
 
+    Start its query inside ``keyed_state``.
+
     With ``tell_time``, and once a row without endpoints has arrived, each move of the
     watermark also gives a row with the watermark as its start and NULLs elsewhere: all
     flows that expired before it are out.
@@ -165,10 +234,9 @@ def stream_flow_records(packets: DataFrame, lateness: str = DEFAULT_LATENESS,
         flag_mask(FLAGS).cast("long").alias("mask"),
         F.timestamp_millis(F.col("ts_ms")).alias("__event_time"))
     watermarked = keyed.withWatermark("__event_time", lateness)
-    return (watermarked.groupBy(*KEY).applyInPandasWithState(
-        _state_function(int(idle_timeout * 1000), int(active_timeout * 1000), tell_time),
-        outputStructType=FLOW_SCHEMA, stateStructType=_STATE,
-        outputMode="append", timeoutConf="EventTimeTimeout"))
+    return watermarked.groupBy(*KEY).transformWithStateInPandas(
+        FlowAssembler(int(idle_timeout * 1000), int(active_timeout * 1000), tell_time),
+        outputStructType=FLOW_SCHEMA, outputMode="append", timeMode="eventTime")
 
 
 def start_flow_records(packets: DataFrame, output_dir: str, checkpoint_dir: str,
@@ -183,4 +251,5 @@ def start_flow_records(packets: DataFrame, output_dir: str, checkpoint_dir: str,
               .outputMode("append"))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with keyed_state(packets.sparkSession):
+        return writer.start()
