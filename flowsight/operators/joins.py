@@ -23,6 +23,8 @@ def join_statistics(rows: DataFrame, stats: DataFrame, keys: list[str], size: st
     """
     given = [c for c in stats.columns if c not in keys]
     values = [c for c in given if c != size or not c.startswith("__")]
+    # Said for both joins, or Spark would plan the statistics in two ways and compute them twice.
+    stats = stats.filter(reduce(and_, [F.col(k).isNotNull() for k in keys]))
     top = (stats.orderBy(F.desc(size), *keys).limit(busiest)
            .select(*[F.col(k).alias(f"__t{i}") for i, k in enumerate(keys)], F.struct(*values).alias("__top")))
     # A number that is always 0, but not a constant that would be taken out of the join's keys.
