@@ -39,3 +39,23 @@ def same_address_text(address: pd.Series) -> pd.Series:
         except ValueError:
             return text
     return address.map({a: plain(a) for a in address.dropna().unique() if ":" in a}).fillna(address)
+
+
+@F.pandas_udf(StringType())
+def _short_ipv6(address: pd.Series) -> pd.Series:
+    def short(text: str) -> str:
+        try:
+            return str(ipaddress.IPv6Address(text))
+        except ValueError:
+            return text
+    texts = {a: short(a) for a in address.dropna().unique()}
+    return pd.Series([texts.get(a) for a in address], dtype=object)
+
+
+def short_address(address: Column | str) -> Column:
+    """An IPv6 address in its shortest lower-case form (RFC 5952); any other text stays as it is.
+
+    Only texts with a colon are sent to Python.
+    """
+    col = F.col(address) if isinstance(address, str) else address
+    return F.coalesce(_short_ipv6(F.when(F.contains(col, F.lit(":")), col)), col)

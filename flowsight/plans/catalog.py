@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions import ip_to_int, tcp_flags
-from flowsight.operators import assembly, detectors, enrich, features, incidents, labels, profile, stats, strays
+from flowsight.operators import amplification, assembly, detectors, enrich, features, incidents, labels, profile, stats, strays
 from flowsight.schemas import DPORT, DST, FLAGS, IDENTITY, LABEL, SPORT, SRC
 from flowsight.ml.classifier import FlowClassifier
+from flowsight.ml.drift import feature_drift
 from flowsight.ml.scaling import class_weights, standardize
 from flowsight.ml.split import stratified_split
 from flowsight.plans import capture, models, scoring, training
@@ -274,6 +275,10 @@ def run_destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.destination_profile(_packets(spark, data_dir))
 
 
+def run_amplification_victims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return amplification.amplification_victims(_packets(spark, data_dir))
+
+
 # --- model jobs -------------------------------------------------------------------
 
 def run_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,6 +336,13 @@ def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(scoring.over_all_cores(train)).select(*_raw_identity(), "label_code", "predicted_code")
 
 
+def run_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows of the folder's packets against its training set."""
+    trained_on = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir))
+    arrived = saved(assembly.flow_records(_packets(spark, data_dir)))
+    return feature_drift(trained_on, features.feature_matrix(enrich.enrich_flows(arrived)), features.FEATURES)
+
+
 # --- capture jobs -------------------------------------------------------------------
 
 def _captures(spark: SparkSession, data_dir: str, name: str = "captures") -> DataFrame:
@@ -352,6 +364,10 @@ def run_sensor_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
                                       new_output_dir(spark, "sensor-export"))
 
 
+def run_site_flow_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.site_flow_export(_captures(spark, data_dir, "sensor_captures"), new_output_dir(spark, "site-export"))
+
+
 def run_capture_destination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.capture_destination_profile(_captures(spark, data_dir),
                                                new_output_dir(spark, "capture-profile"))
