@@ -47,6 +47,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsight.functions import flag_mask, flags_from_mask
+from flowsight.operators.joins import join_statistics
 from flowsight.schemas import (
     BYTES, DPORT, DST, END, DURATION, FLAGS, FLOW_COLUMNS, IDENTITY, PACKETS, PROTOCOL,
     SPORT, SRC, START)
@@ -381,6 +382,21 @@ def flow_keys(packets: DataFrame, idle_timeout: float = TIMEOUT_S,
                         active_timeout=active_timeout).select(*IDENTITY)
 
 
+def packets_of_flows(packets: DataFrame, flows: DataFrame, size: str) -> DataFrame:
+    """The packets that belong to the given ``flows``, in either direction, with the flows' further columns.
+
+    ``flows`` are some of those that ``flow_records`` makes of all ``packets``, by their
+    identity.  ``size`` names their packet count; flows with very many packets are not
+    gathered in one task.
+    """
+    more = [c for c in flows.columns if c not in (*IDENTITY, size)]
+    wanted = _with_key(flows).select(*KEY, F.col(START).alias("__flow_start"), F.col(size).alias("__size"), *more)
+    key = [*KEY, "__flow_start"]
+    found = join_statistics(assign_flows(packets).select(*packets.columns, *key),
+                            wanted.withColumn("__found", F.lit(True)), key, "__size")
+    return found.where("__found").select(*packets.columns, *more)
+
+
 # --------------------------------------------------------------------------
 # General spec-driven aggregation
 

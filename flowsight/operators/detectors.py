@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsight.operators.joins import join_statistics
 from flowsight.operators.stats import distinct_by, sigma_threshold
 from flowsight.schemas import DPORT, DST, IDENTITY, SRC
 
@@ -90,6 +91,24 @@ def detect_vertical_scan(keys: DataFrame, k: float = VERTICAL_K) -> DataFrame:
     return _scan(vertical_groups(keys), "distinctDestPortCount", k, [SRC, DST])
 
 
+def caught_flows(flows: DataFrame, size: str, flood_k: float = FLOOD_K, horizontal_k: float = HORIZONTAL_K,
+                 vertical_k: float = VERTICAL_K) -> DataFrame:
+    """The flows that belong to a flagged group, with the names of their ``detectors``.
+
+    ``size`` names a column of numbers that is kept; the other columns are the flow identity.
+    Flagged groups hold many flows by nature, so their flows are matched where they are.
+    """
+    out, names = flows.select(*IDENTITY, size), []
+    for name, groups, count, keys, k in (
+            ("flood", flood_groups(flows), "distinctSourceCount", [DST], flood_k),
+            ("horizontal_scan", horizontal_groups(flows), "distinctDestCount", [SRC, DPORT], horizontal_k),
+            ("vertical_scan", vertical_groups(flows), "distinctDestPortCount", [SRC, DST], vertical_k)):
+        out = join_statistics(out, _flagged(groups, count, k).select(*keys, count), keys, count)
+        names.append(F.when(F.col(count).isNotNull(), F.lit(name)))
+    return out.select(*IDENTITY, size, F.array_compact(F.array(*names)).alias("detectors")).where(
+        F.size("detectors") > 0)
+
+
 def detector_summary(keys: DataFrame, flood_k: float = FLOOD_K,
                      horizontal_k: float = HORIZONTAL_K,
                      vertical_k: float = VERTICAL_K) -> DataFrame:

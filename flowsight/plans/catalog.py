@@ -378,6 +378,10 @@ def run_threshold_detection_job(spark: SparkSession, data_dir: str) -> DataFrame
                                            new_output_dir(spark, "threshold-detection"))
 
 
+def run_attack_packet_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.attack_packet_export(_captures(spark, data_dir), new_output_dir(spark, "attack-packets"))
+
+
 def run_capture_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = models.trained_model(spark, data_dir)
     return capture.capture_classify_job(_captures(spark, data_dir), model,
