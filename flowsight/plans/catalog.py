@@ -6,6 +6,8 @@ Each ``run_<name>(spark, data_dir)`` reads the tables it needs from
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -336,6 +338,11 @@ def run_fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(scoring.over_all_cores(train)).select(*_raw_identity(), "label_code", "predicted_code")
 
 
+def run_suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.suspect_labels_job(_flows(spark, data_dir), _labels(spark, data_dir),
+                                       new_output_dir(spark, "suspect-labels"))
+
+
 def run_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows of the folder's packets against its training set."""
     trained_on = training.training_set(_flows(spark, data_dir), _labels(spark, data_dir))
@@ -382,6 +389,12 @@ def run_attack_packet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.attack_packet_export(_captures(spark, data_dir), new_output_dir(spark, "attack-packets"))
 
 
+def run_anonymized_captures(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Without a ``secret``, one is drawn that nobody keeps."""
+    return capture.anonymous_captures_job(_captures(spark, data_dir), secret or secrets.token_bytes(32),
+                                          new_output_dir(spark, "anonymous-captures"))
+
+
 def run_capture_classify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = models.trained_model(spark, data_dir)
     return capture.capture_classify_job(_captures(spark, data_dir), model,

@@ -12,11 +12,13 @@ from flowsight.ml.classifier import BoostingParams, FlowClassifier, fit_classifi
 from flowsight.ml.evaluation import classification_report, confusion_matrix
 from flowsight.ml.scaling import with_weights
 from flowsight.ml.split import stratified_split
+from flowsight.ml.suspects import suspect_labels
 from flowsight.operators.enrich import enrich_flows
 from flowsight.operators.features import FEATURES, MATRIX_COLUMNS, feature_matrix
 from flowsight.operators.labels import join_labels, relabel_vertical_scans
-from flowsight.schemas import DPORT, DST, LABEL, SPORT, SRC, START
-from flowsight.session import shared_dir
+from flowsight.schemas import DPORT, DST, IDENTITY, LABEL, SPORT, SRC, START
+from flowsight.session import saved, shared_dir
+from flowsight.sources.csv import write_csv
 
 RAW_PORTS = ["__raw_sport", "__raw_dport"]
 # What decides whether a row is held out.
@@ -39,15 +41,33 @@ def training_set(flows: DataFrame, labels: DataFrame, raw_ports: bool = False) -
     ``__raw_sport`` and ``__raw_dport``.  The joined rows are checkpointed once, because
     every statistic reads them.
     """
-    shared_dir(flows.sparkSession)
     repaired = relabel_vertical_scans(join_labels(labels, flows)).drop("label_before")
-    repaired = repaired.withColumns({"__raw_sport": F.col(SPORT), "__raw_dport": F.col(DPORT)}).checkpoint()
-    enriched = enrich_flows(repaired, keep=[LABEL, *RAW_PORTS])
-    out = feature_matrix(enriched, extra=[LABEL, *RAW_PORTS]).withColumn(
-        "label_code", class_code(LABEL)).drop(LABEL)
+    out = labelled_features(repaired).withColumn("label_code", class_code(LABEL))
     return out.select(*MATRIX_COLUMNS, "label_code", *(RAW_PORTS if raw_ports else []))
 
 
+def labelled_features(labelled: DataFrame) -> DataFrame:
+    """Identity, the 39 features, label and ports as given of labelled flows, with statistics over these flows."""
+    rows = saved(labelled.withColumns({"__raw_sport": F.col(SPORT), "__raw_dport": F.col(DPORT)}))
+    return feature_matrix(enrich_flows(rows, keep=[LABEL, *RAW_PORTS]), extra=[LABEL, *RAW_PORTS])
+
+
+def suspect_labels_job(flows: DataFrame, labels: DataFrame, output_dir: str) -> DataFrame:
+    """Every labelled flow with the class that its features suggest, whether or not its label agrees.
+
+    Labels are taken as given, without the repair that training applies.  Below ``suspects``,
+    the rows whose label looks wrong are written as headered CSV, most confident first.
+    """
+    same = [START, SRC, DST, *RAW_PORTS]
+    judged = suspect_labels(labelled_features(join_labels(labels, flows)), LABEL, FEATURES, same)
+    judged.select(START, SRC, DST, F.col(RAW_PORTS[0]).alias(SPORT), F.col(RAW_PORTS[1]).alias(DPORT), LABEL,
+                  "suggested", "confidence", "is_suspect").write.parquet(f"{output_dir}/judged")
+    rows = flows.sparkSession.read.parquet(f"{output_dir}/judged")
+    write_csv(rows.where("is_suspect").drop("is_suspect").orderBy(F.desc("confidence"), *IDENTITY, LABEL),
+              f"{output_dir}/suspects")
+    return rows
+
+
 @dataclass
 class TrainResult:
     model: FlowClassifier
