@@ -12,16 +12,17 @@ form groups.  The work goes in four steps:
    whole band of coordinates meet in a bucket, where full signatures tell which
    might reach the threshold.  Only links that keep these candidates connected
    leave the bucket.
-3. The texts of each connected group of candidates are read again, and every two
-   of them are compared on their full sets.
+3. The texts of each connected group of candidates are read again and compared on
+   their full sets.
 4. Confirmed links give the final groups.
 
-Large buckets and groups are compared in pairs of blocks of bounded size.
+Large buckets and groups are compared in blocks of bounded size.  Most members of a
+large group are joined by a few of its links, and two that are joined need not meet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flowsight.llm.components import spanning_links
-from flowsight.llm.steps import in_block_pairs, map_groups
+from flowsight.llm.steps import map_groups
 from flowsight.llm.text_arrays import lower_ascii, mix64, slices, span_hashes, word_spans
 from flowsight.operators.graph import connected_components
 from flowsight.session import saved
@@ -192,6 +193,49 @@ def _confirmed(percent: int, width: int):
     return work
 
 
+def links_within(members: DataFrame, contents: DataFrame, group: str, limit: int,
+                 work: Callable[[pa.Table], pa.Table | None]) -> DataFrame:
+    """(a, b): links that keep connected all nodes of a group that ``work`` links.
+
+    ``members`` has the group, node and weight (1 or more) of each member and should be
+    saved; ``contents`` has the columns that ``work`` needs for each node.
+
+    Groups above the weight ``limit`` are dealt to blocks of about that weight, twice, and
+    compared within the blocks.  That joins nearly all of a group of near copies.  Then only
+    the members outside the largest part so far still meet all others, in pairs of
+    blocks.  So the work grows with the size of a group times the number of those members.
+    """
+    found = "a long, b long"
+    large = saved(members.groupBy(group).agg(F.ceil(F.sum("weight") / limit).alias("_blocks")).filter("_blocks > 1"))
+    deals = F.when(F.col("_blocks").isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
+    block = F.pmod(F.xxhash64("_deal", "node"), F.coalesce("_blocks", F.lit(1)))
+    dealt = (members.join(large, group, "left").drop("weight").join(contents, "node").withColumn("_deal", F.explode(deals))
+             .withColumn("_block", block).withColumns({"_low": F.col("_block"), "_high": F.col("_block")}).drop("_blocks"))
+    links = saved(map_groups(dealt, [group, "_deal", "_low", "_high"], ["node"], found, work))
+    if large.isEmpty():
+        return links
+
+    parts = connected_components(links, "a", "b").withColumnRenamed("component", "_part")
+    rows = saved(members.join(large, group).join(parts, "node", "left").select(group, "node", "weight", "_part"))
+    largest = F.max(F.when(F.col("_part").isNotNull(), F.struct("weight", "_part")))
+    split = (rows.groupBy(group, "_part").agg(F.sum("weight").alias("weight"))
+             .groupBy(group).agg(largest.alias("_main"), F.sum("weight").alias("_all"))
+             .withColumn("_joined", F.coalesce("_main.weight", F.lit(0))).filter("_all > _joined")
+             .select(group, F.col("_main._part").alias("_main"), F.ceil(F.col("_joined") / limit).alias("_joined"),
+                     F.ceil((F.col("_all") - F.col("_joined")) / limit).alias("_outside")))
+    # Blocks of members outside the largest part come first; the others meet only these.
+    outside = F.coalesce(F.col("_part") != F.col("_main"), F.lit(True))
+    place = F.xxhash64("node")
+    own = F.when(outside, F.pmod(place, "_outside")).otherwise(
+        F.col("_outside") + F.pmod(place, F.greatest("_joined", F.lit(1))))
+    others = F.col("_outside") + F.when(outside, F.col("_joined")).otherwise(0)
+    met = (rows.join(split, group).select(group, "node", own.alias("_block"), others.alias("_others")).join(contents, "node")
+           .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_others") - 1)))
+           .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
+           .drop("_other", "_others"))
+    return links.unionByName(map_groups(met, [group, "_low", "_high"], ["node"], found, work))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5,
                     block_rows: int = 1024, block_shingles: int = 1 << 20) -> DataFrame:
     """Groups of documents whose shingle sets have a Jaccard similarity of ``percent`` % or more.
@@ -218,22 +262,17 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5,
     # Buckets with the same members are compared once.
     buckets = (members.groupBy("band").agg(
         F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("least"))
-        .filter("members > 1").groupBy("members", "who", "least").agg(F.min("band").alias("band"))
-        .select("band", F.ceil(F.col("members") / block_rows).alias("blocks")))
+        .filter("members > 1").groupBy("members", "who", "least").agg(F.min("band").alias("band")).select("band"))
     signed = known.dropDuplicates(equal).select(*equal, "signature").join(nodes, equal).select(
         "node", "n_shingles", "signature")
-    met = in_block_pairs(members.join(buckets, "band").join(signed, "node"), "node", "blocks")
-    possible = map_groups(met, ["band", "_low", "_high"], ["node"], "a long, b long", _candidates(percent))
-    groups = saved(connected_components(possible, "a", "b"))
-
-    weights = (groups.join(nodes, "node").groupBy("component")
-               .agg(F.greatest(F.ceil(F.sum("n_shingles") / block_shingles),
-                               F.ceil(F.count("*") / block_rows)).alias("blocks")))
-    grouped = groups.join(weights, "component").join(texts, F.col("node") == F.col("doc_id")).select(
-        "component", "node", "blocks", "text")
-    met = in_block_pairs(grouped, "node", "blocks")
-    confirmed = map_groups(met, ["component", "_low", "_high"], ["node"], "a long, b long",
-                           _confirmed(percent, width))
+    met = saved(members.join(buckets, "band").withColumn("weight", F.lit(1)))
+    possible = links_within(met, signed, "band", block_rows, _candidates(percent))
+    groups = connected_components(possible, "a", "b")
+
+    least = max(1, block_shingles // block_rows)
+    weights = nodes.groupBy("node").agg(F.sum(F.greatest("n_shingles", F.lit(least))).alias("weight"))
+    confirmed = links_within(saved(groups.join(weights, "node")), texts.select(F.col("doc_id").alias("node"), "text"),
+                             "component", block_shingles, _confirmed(percent, width))
     final = connected_components(confirmed.unionByName(copies), "a", "b")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (features.select("doc_id", "n_shingles").join(final, F.col("doc_id") == F.col("node"), "left")
