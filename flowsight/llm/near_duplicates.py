@@ -193,6 +193,21 @@ def _confirmed(percent: int, width: int):
     return work
 
 
+def _parts(links: DataFrame, hops: int = 5) -> DataFrame:
+    """(node, _part): the smallest node within some ``hops`` links of each linked node.
+
+    Nodes of one part are connected.  Nodes of two parts may be so too, which costs
+    comparisons but no links.  Members of a block are two links apart, and every block
+    shares members with most blocks of the other deal, so five hops reach nearly all.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = both.unionByName(both.select("a", F.col("a").alias("b")).distinct())
+    parts = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("_part"))
+    for _ in range(hops - 1):
+        parts = both.join(parts, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("_part").alias("_part"))
+    return parts
+
+
 def links_within(members: DataFrame, contents: DataFrame, group: str, limit: int,
                  work: Callable[[pa.Table], pa.Table | None]) -> DataFrame:
     """(a, b): links that keep connected all nodes of a group that ``work`` links.
@@ -215,8 +230,7 @@ def links_within(members: DataFrame, contents: DataFrame, group: str, limit: int
     if large.isEmpty():
         return links
 
-    parts = connected_components(links, "a", "b").withColumnRenamed("component", "_part")
-    rows = saved(members.join(large, group).join(parts, "node", "left").select(group, "node", "weight", "_part"))
+    rows = saved(members.join(large, group).join(_parts(links), "node", "left").select(group, "node", "weight", "_part"))
     largest = F.max(F.when(F.col("_part").isNotNull(), F.struct("weight", "_part")))
     split = (rows.groupBy(group, "_part").agg(F.sum("weight").alias("weight"))
              .groupBy(group).agg(largest.alias("_main"), F.sum("weight").alias("_all"))
