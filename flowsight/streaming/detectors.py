@@ -4,9 +4,11 @@ The detectors count distinct partners, so a window needs each combination of
 addresses and destination port only once.  A streaming deduplication lets every
 combination through when it is first seen, and forgets a window once the
 watermark has passed its end.  Each micro-batch adds its new combinations to the
-window's folder and writes new figures for the windows that it changed.
+window's folder and writes new figures for the windows that it changed.  New
+combinations are stored as they come first, and then brought together by window, so
+that a window gets few files however many tasks deduplicate.
 
-Both are written by appending.  A batch that runs again after a failure adds rows
+All are written by appending.  A batch that runs again after a failure adds rows
 that are there already, which changes neither distinct counts nor the latest figures.
 """
 
@@ -36,11 +38,17 @@ def start_detector_summary(keys: DataFrame, output_dir: str, checkpoint_dir: str
              .select(window.alias("w"), SRC, DST, DPORT).dropDuplicates(["w", SRC, DST, DPORT])
              .select(SRC, DST, DPORT, F.unix_millis("w.start").alias(WINDOW_START)))
 
+    # Unlike the session of a micro-batch, this one fits the number of tasks to the data.
+    spark = keys.sparkSession
+
     def add(rows: DataFrame, batch: int) -> None:
-        folder = f"{output_dir}/partners"
-        rows.withColumn("batch", F.lit(batch)).write.partitionBy(WINDOW_START, "batch").mode("append").parquet(folder)
-        seen = rows.sparkSession.read.schema(_PARTNERS).parquet(folder)
-        changed = seen.where(F.col("batch") == batch).select(WINDOW_START).distinct()
+        folder, arrived = f"{output_dir}/partners", f"{output_dir}/arrived/{batch}"
+        rows.write.mode("append").parquet(arrived)
+        new = spark.read.schema(rows.schema).parquet(arrived)
+        new.hint("rebalance", WINDOW_START).withColumn("batch", F.lit(batch)).write.partitionBy(
+            WINDOW_START, "batch").mode("append").parquet(folder)
+        seen = spark.read.schema(_PARTNERS).parquet(folder)
+        changed = new.select(WINDOW_START).distinct()
         figures = detector_summary_within(seen.join(changed, WINDOW_START, "left_semi"), WINDOW_START)
         figures.withColumn("batch", F.lit(batch).cast("long")).coalesce(1).write.mode("append").parquet(
             f"{output_dir}/figures")

@@ -83,3 +83,22 @@ def test_window_without_ports_has_empty_scan_rows(spark):
     got = {r["detector"]: tuple(r)[2:] for r in detector_summary_within(keys, START).collect()}
     assert got == {"flood": (35.0, 1, 1.0, None, 0, 0), "horizontal_scan": (1.0, 0, None, None, 0, 0),
                    "vertical_scan": (50.0, 1, 0.0, None, 0, 0)}
+
+
+def test_windows_get_few_files_from_many_tasks(spark, tmp_path):
+    keys = spark.range(2000).selectExpr("id * 600 AS flowStartMilliseconds", "concat('s', id) AS sourceIPAddress",
+                                        "'d' AS destinationIPAddress", "1 AS sourceTransportPort",
+                                        "2 AS destinationTransportPort")
+    keys.coalesce(1).write.parquet(f"{tmp_path}/in")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        query = start_detector_summary(spark.readStream.schema(KEY_SCHEMA).parquet(f"{tmp_path}/in"), f"{tmp_path}/out",
+                                       f"{tmp_path}/ck")
+        query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    windows = list((tmp_path / "out" / "partners").glob("windowStartMilliseconds=*"))
+    assert len(windows) == 2
+    assert all(len(list(w.rglob("*.parquet"))) == 1 for w in windows)
+    assert {r["groups"] for r in latest_summary(spark, f"{tmp_path}/out").collect()} == {1, 1000}
