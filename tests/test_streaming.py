@@ -102,3 +102,15 @@ def test_windows_get_few_files_from_many_tasks(spark, tmp_path):
     assert len(windows) == 2
     assert all(len(list(w.rglob("*.parquet"))) == 1 for w in windows)
     assert {r["groups"] for r in latest_summary(spark, f"{tmp_path}/out").collect()} == {1, 1000}
+
+
+def test_profile_state_is_kept_on_disk(spark, tmp_path):
+    spark.read.parquet(f"{data_dir('sf0.001')}/packets.parquet").select(*PACKET_COLUMNS).limit(50).coalesce(1).write.parquet(
+        f"{tmp_path}/in")
+    query = start_destination_profile(spark.readStream.schema(PACKET_SCHEMA).parquet(f"{tmp_path}/in"), f"{tmp_path}/out",
+                                      f"{tmp_path}/ck")
+    query.processAllAvailable()
+    states = query.lastProgress["stateOperators"]
+    query.stop()
+    assert len(states) == 2
+    assert all(any(name.startswith("rocksdb") for name in state["customMetrics"]) for state in states)
