@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from flowsight.operators.assembly import flow_records
@@ -11,7 +12,7 @@ from flowsight.operators.detectors import detector_summary, detector_summary_wit
 from flowsight.operators.profile import destination_profile
 from flowsight.schemas import IDENTITY, KEY_SCHEMA, PACKET_COLUMNS, PACKET_SCHEMA, START
 from flowsight.streaming.detectors import latest_summary, start_detector_summary
-from flowsight.streaming.flows import start_flow_records
+from flowsight.streaming.flows import _flow_heads, start_flow_records
 from flowsight.streaming.profile import start_destination_profile
 
 from conftest import assert_same_rows, data_dir
@@ -114,3 +115,34 @@ def test_profile_state_is_kept_on_disk(spark, tmp_path):
     query.stop()
     assert len(states) == 2
     assert all(any(name.startswith("rocksdb") for name in state["customMetrics"]) for state in states)
+
+
+def test_conversations_share_state_and_calls(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowsight.streaming.flows.PARTS", 2)
+    packets = spark.range(600).selectExpr(
+        "id AS packet_id", "1000 + id AS ts_ms", "concat('10.0.0.', id % 200) sourceIPAddress", "'10.0.1.1' destinationIPAddress",
+        "IF(id % 3 = 0, NULL, 7) sourceTransportPort", "9 destinationTransportPort", "17 protocolIdentifier", "64 ipTTL",
+        "CAST(NULL AS string) _tcpFlags", "60L octetTotalCount").to(PACKET_SCHEMA)
+    packets.coalesce(1).write.parquet(f"{tmp_path}/in/0")
+    source = (spark.readStream.schema(PACKET_SCHEMA).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(f"{tmp_path}/in"))
+    query = start_flow_records(source, f"{tmp_path}/out", f"{tmp_path}/ck")
+    query.processAllAvailable()
+    states = [s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert 0 < max(states) < 30
+    spark.createDataFrame([(None, FLUSH_MS + 2000) + (None,) * 8], PACKET_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/1")
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").collect(), flow_records(packets).collect())
+
+
+def test_flows_begin_after_silence_and_after_the_active_timeout():
+    rng = np.random.default_rng(1)
+    talk = np.sort(rng.integers(0, 5, 400))
+    ts = np.concatenate([np.sort(rng.choice(6000, (talk == t).sum(), replace=False)) for t in range(5)])
+    expected, start = [], None
+    for i in range(400):
+        if i == 0 or talk[i] != talk[i - 1] or ts[i] - ts[i - 1] > 100 or ts[i] - start > 300:
+            expected.append(i)
+            start = ts[i]
+    assert _flow_heads(talk, ts, 100, 300).tolist() == expected
