@@ -62,6 +62,14 @@ def shingle_hashes(data: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.n
     return mix64(mixed[keep]), np.concatenate(([0], np.cumsum(keep)))[first]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order.  For short arrays this is much quicker than ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def _minima(shingles: np.ndarray, at: np.ndarray, coordinates: int) -> np.ndarray:
     """Per row with shingles, the circulant MinHash coordinates (rows x coordinates)."""
     places = (shingles >> np.uint64(32)).astype(np.uint32)
@@ -73,11 +81,12 @@ def _minima(shingles: np.ndarray, at: np.ndarray, coordinates: int) -> np.ndarra
         rows = filled[first:last]
         cuts = np.maximum(at[rows] - a, 0)
         part = places[a:b]
+        x, high = np.empty_like(part), np.empty_like(part)
         for k in range(coordinates):
-            x = part + np.uint32(k)
-            x ^= x >> np.uint32(16)
+            np.add(part, np.uint32(k), out=x)
+            x ^= np.right_shift(x, np.uint32(16), out=high)
             x *= np.uint32(0x7FEB352D)
-            x ^= x >> np.uint32(15)
+            x ^= np.right_shift(x, np.uint32(15), out=high)
             x *= np.uint32(0x846CA68B)
             out[rows, k] = np.minimum(out[rows, k], np.minimum.reduceat(x, cuts))
     return out
@@ -92,7 +101,7 @@ def _features(width: int):
                 n = len(rows) - 1
                 size, print1, print2 = (np.zeros(n, dtype=t) for t in (np.int64, np.uint64, np.uint64))
                 for i in range(n):
-                    distinct = np.unique(shingles[at[i]: at[i + 1]])
+                    distinct = _distinct(shingles[at[i]: at[i + 1]])
                     size[i] = len(distinct)
                     print1[i], print2[i] = distinct.sum(), mix64(distinct).sum()
                 low = _minima(shingles, at, BANDS * BAND_ROWS)
@@ -159,7 +168,7 @@ def _confirmed(percent: int, width: int):
         sets = []
         for _, data, rows in slices(table["text"]):
             shingles, at = shingle_hashes(data, rows, width)
-            sets += [np.unique(shingles[a:b]) for a, b in zip(at[:-1], at[1:])]
+            sets += [_distinct(shingles[a:b]) for a, b in zip(at[:-1], at[1:])]
         sizes = np.array([len(s) for s in sets])
         first, second = _pairs_of_blocks(table)
         # An inverted list of the shingles that at least two texts hold.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +25,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# No text without one of these words, in lower case, can match ASSIGN or SENSITIVE.
+ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
+SENSITIVE_WORDS = ("auth", "bearer", "credential", "private", "signature", "passphrase", "pwd", "key", "secret", "token",
+                   "password")
+# Tables for bytes.translate, which turn the characters of a long string into x and all others into blanks.
+HEX_BYTES, LONG_BYTES = (bytes(120 if chr(b) in kept else 32 for b in range(256)) for kept in (
+    "0123456789abcdef", string.ascii_letters + string.digits + "+/_=-"))
 # A line's end, also one that is escaped in a quoted string, and the blanks around it.
 END = r"(?:\r?\n|(?:\\r)?\\n)"
 BREAK = rf"[\x20\t]*{END}[\x20\t]*"
@@ -99,10 +107,17 @@ def _last_line_end(text: str, start: int, end: int) -> int:
 def find_spans(text: str | None, least_novelty: float = 0.85) -> list[tuple[int, int, int, float]]:
     """(kind, start, end, novelty) of every secret, by start and then by kind."""
     text = text or ""
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    # Most texts have no sensitive word or no long string, and a plain search is much quicker than a pattern.
+    lower, raw = text.lower(), text.encode("utf-8", "replace")
+    found = []
+    if any(word in lower for word in ASSIGN_WORDS):
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    if b"x" * 24 in raw.translate(HEX_BYTES):
+        found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     spans = [(kind, a, b, novelty(text, a, b)) for a, kind, b in found]
+    if b"x" * 20 not in raw.translate(LONG_BYTES) or not any(word in lower for word in SENSITIVE_WORDS):
+        return sorted(spans, key=lambda s: (s[1], s[0]))
     for m in SENSITIVE.finditer(text):
         a, b = m.start(1), _last_line_end(text, *m.span(1))
         word = text[a:b]

@@ -79,6 +79,7 @@ class PieceTokenizer:
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                plain: np.ndarray) -> None:
+        """Adds the pieces of new ``hashes``, which are in order."""
         raw = data.tobytes()
         order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))
         words = [raw[a:b].decode("utf-8") for a, b in zip(starts[order].tolist(), ends[order].tolist())]
@@ -86,21 +87,20 @@ class PieceTokenizer:
         n = int(plain.sum())
         for i in range(0, n, 500):  # plain pieces have one closing token each, so many can go at once
             part = words[i: min(i + 500, n)]
-            got = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids)
+            got = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids)
             ends_at = np.flatnonzero(self.closes[got]) + 1
             ids.append(got)
             counts.append(np.diff(ends_at, prepend=0))
         for x in self.tokenizer.encode_batch_fast(words[n:], add_special_tokens=False):
             ids.append(np.array(x.ids, dtype=np.int64))
             counts.append(np.array([len(x.ids)]))
-        count = np.concatenate(counts).astype(np.int64)
-        first = len(self.ids) + np.cumsum(count) - count
+        count, first = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+        count[order] = found = np.concatenate(counts)
+        first[order] = len(self.ids) + np.cumsum(found) - found
         self.ids = np.concatenate((self.ids, np.concatenate(ids).astype(self.dtype)))
-        all_hashes = np.concatenate((self.hashes, hashes[order]))
-        rank = np.argsort(all_hashes, kind="stable")
-        self.hashes = all_hashes[rank]
-        self.first = np.concatenate((self.first, first))[rank]
-        self.count = np.concatenate((self.count, count))[rank]
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.first, self.count = (
+            np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.first, first), (self.count, count)))
 
     def encode(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each row's begin (with a closing entry).
