@@ -32,6 +32,9 @@ GAPS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 PAGE_BITS = 1 << 15  # of one row of Spark's bit maps
 _STEP = np.uint64(0xA24BAED4963EE407)
 COUNTED = "hash long, longest boolean, until int, n long"
+NAMED = "lang string, words int, phrase string, n long"
+# A task adds up about so many phrases before it passes their counts on.
+HELD_PHRASES, HELD_COUNTS = 1 << 20, 1 << 18
 
 
 def _bits_of(array: pa.Array) -> np.ndarray:
@@ -61,18 +64,24 @@ def word_sequence(data: np.ndarray, rows: np.ndarray) -> tuple[pa.Array, np.ndar
 
 
 class Phrases(NamedTuple):
-    """All phrases of one length in a slice of texts: where they start, and a number and a hash for equal ones."""
+    """All phrases of one length in a slice of texts: where they start, and a hash for equal ones."""
     length: int
     start: np.ndarray
-    ids: np.ndarray
     marks: np.ndarray
     parts: tuple[np.ndarray, np.ndarray] | None  # hashes without the last and without the first word
+    number: np.ndarray  # of every word; equal words of one language have the same
     words: pa.Array
     lang: pa.Array
 
     def distinct(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One of each kind of the chosen phrases, and how many there are."""
-        _, sample, n = np.unique(self.ids[chosen], return_index=True, return_counts=True)
+        start, kinds = self.start[chosen], int(self.number.max()) + 1
+        ids = self.number[start]
+        for i in range(1, self.length):
+            if kinds ** (i + 1) >= 1 << 63:
+                _, ids = np.unique(ids, return_inverse=True)
+            ids = ids * kinds + self.number[start + i]
+        _, sample, n = np.unique(ids, return_index=True, return_counts=True)
         return chosen[sample], n
 
 
@@ -87,19 +96,16 @@ def phrases(text: pa.Array, lang: pa.Array, most_words: int) -> Iterator[Phrases
         spelled = words.dictionary_encode()
         word, tongue = np.asarray(spelled.indices).astype(np.int64), name_of[first_row + owner]
         hashes = _bits_of(spelled.dictionary)[word]
-        _, number = np.unique(tongue * np.int64(len(spelled.dictionary)) + word, return_inverse=True)
-        kinds, langs = int(number.max()) + 1, names.dictionary.take(pa.array(tongue))
-        at, ids, marks = np.arange(len(word)), number, mix64(name_hashes[tongue] + hashes)
-        yield Phrases(1, at, ids, marks, None, words, langs)
+        number, langs = tongue * np.int64(len(spelled.dictionary)) + word, names.dictionary.take(pa.array(tongue))
+        at, marks = np.arange(len(word)), mix64(name_hashes[tongue] + hashes)
+        yield Phrases(1, at, marks, None, number, words, langs)
         for length in range(2, most_words + 1):
             # Two phrases of the last length that begin at neighbouring words make a longer one.
             pair = np.flatnonzero((np.diff(at) == 1) & follows[np.minimum(at[:-1] + length - 1, len(word) - 1)])
             parts = marks[pair], marks[pair + 1]
-            at, ids = at[pair], ids[pair]
-            last = at + length - 1
-            marks = mix64(parts[0] * _STEP + hashes[last])
-            _, ids = np.unique(ids * np.int64(kinds) + number[last], return_inverse=True)
-            yield Phrases(length, at, ids, marks, parts, words, langs)
+            at = at[pair]
+            marks = mix64(parts[0] * _STEP + hashes[at + length - 1])
+            yield Phrases(length, at, marks, parts, number, words, langs)
 
 
 def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -108,8 +114,8 @@ def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _scanned(found: Phrases, maps: list[np.ndarray | None], step: int, most_words: int) -> pa.RecordBatch | None:
-    """Counts by hash of the phrases that take part in scan ``step``, and the last scan of each.
+def _active(found: Phrases, maps: list[np.ndarray | None], step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all phrases that take part in scan ``step``, and the last scan of each.
 
     ``maps`` are those of a full cycle ago up to now; None stands for the time before the first scan.
     """
@@ -121,12 +127,35 @@ def _scanned(found: Phrases, maps: list[np.ndarray | None], step: int, most_word
                 for m in maps]
         since = np.where(held[-1] & ~held[0], step + 1 - np.sum(held, axis=0), -1)
     chosen = np.flatnonzero(since >= 0)
-    if not len(chosen):
-        return None
-    sample, n = found.distinct(chosen)
+    return found.marks[chosen], (since[chosen] + len(maps) - 2).astype(np.int32)
+
+
+def _counted(held: list[tuple[np.ndarray, np.ndarray]], longest: bool) -> pa.RecordBatch:
+    """Counts by hash of what ``_active`` found in several slices."""
+    hashes, until = (np.concatenate(column) for column in zip(*held))
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
     return pa.RecordBatch.from_arrays([
-        pa.array(found.marks[sample].view(np.int64)), pa.array(np.full(len(n), found.length == most_words)),
-        pa.array((since[sample] + len(maps) - 2).astype(np.int32)), pa.array(n)], names=["hash", "longest", "until", "n"])
+        pa.array(hashes[first].view(np.int64)), pa.array(np.full(len(first), longest)),
+        pa.array(np.maximum.reduceat(until[order], first)), pa.array(np.diff(first, append=len(hashes)))],
+        names=["hash", "longest", "until", "n"])
+
+
+def _scan(batches: Iterator[pa.RecordBatch], maps: list[np.ndarray | None], step: int, most_words: int) -> Iterator[pa.RecordBatch]:
+    """Counts by hash of the phrases that take part in scan ``step``."""
+    held: dict[bool, list] = {False: [], True: []}
+    for batch in batches:
+        for found in phrases(batch.column("text"), batch.column("lang"), most_words):
+            longest, active = found.length == most_words, _active(found, maps, step)
+            if len(active[0]):
+                held[longest].append(active)
+            if sum(len(hashes) for hashes, _ in held[longest]) >= HELD_PHRASES:
+                yield _counted(held[longest], longest)
+                held[longest] = []
+    for longest, rest in held.items():
+        if rest:
+            yield _counted(rest, longest)
 
 
 def _named(found: Phrases, bits: np.ndarray) -> pa.RecordBatch | None:
@@ -148,6 +177,25 @@ def _totals(found: Phrases) -> pa.RecordBatch:
         lang.field("counts")], names=["lang", "words", "phrase", "n"])
 
 
+def _name(batches: Iterator[pa.RecordBatch], maps: tuple[np.ndarray, np.ndarray], most_words: int) -> Iterator[pa.RecordBatch]:
+    """Counts by text of the phrases in the maps of shorter and of the longest ones, and of all words."""
+    def added() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by(["lang", "words", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return table.select(["lang", "words", "phrase", "n_sum"]).rename_columns(["lang", "words", "phrase", "n"]).to_batches()
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for found in phrases(batch.column("text"), batch.column("lang"), most_words):
+            if found.length == 1:
+                held.append(_totals(found))
+            held.append(_named(found, maps[found.length == most_words]))
+            if sum(map(len, held)) >= HELD_COUNTS:
+                yield from added()
+                held = []
+    if held:
+        yield from added()
+
+
 def _with_bits(bits: np.ndarray, frequent: DataFrame) -> np.ndarray:
     """The map with the hashes of more phrases.  No more than the map's size reaches the driver."""
     place, out = F.col("hash").bitwiseAND(F.lit(len(bits) * 8 - 1)), bits.copy()
@@ -179,11 +227,7 @@ def frequent_phrases(documents: DataFrame, most_words: int = 3, least_count: int
         sent = spark.sparkContext.broadcast(maps)
 
         def scan(batches: Iterator[pa.RecordBatch], sent=sent, step=step) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for found in phrases(batch.column("text"), batch.column("lang"), most_words):
-                    counted = _scanned(found, sent.value, step, most_words)
-                    if counted is not None:
-                        yield counted
+            return _scan(batches, sent.value, step, most_words)
 
         new = texts.filter(shard == step % shards).mapInArrow(scan, COUNTED)
         # Counts go on until the phrase's cycle is over.  After that only frequent phrases matter.
@@ -199,13 +243,9 @@ def frequent_phrases(documents: DataFrame, most_words: int = 3, least_count: int
     sent = spark.sparkContext.broadcast((maps[-1], longest))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for found in phrases(batch.column("text"), batch.column("lang"), most_words):
-                if found.length == 1:
-                    yield _totals(found)
-                yield _named(found, sent.value[found.length == most_words])
+        return _name(batches, sent.value, most_words)
 
-    return saved(texts.mapInArrow(name, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase")
+    return saved(texts.mapInArrow(name, NAMED).groupBy("lang", "words", "phrase")
                  .agg(F.sum("n").alias("n")).filter((F.col("n") >= least_count) | (F.col("words") == 0)))
 
 

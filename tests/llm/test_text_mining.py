@@ -9,6 +9,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowsight.llm import collocations, spelling, warc
@@ -157,3 +159,15 @@ def test_collocations_match_a_full_count(spark, most_words, shards, map_bits):
 
 def test_no_texts_have_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_phrases_are_added_up_before_they_leave_a_task():
+    texts = ["one two one two", "one two", "two"]
+    batches = [pa.RecordBatch.from_pydict({"text": pa.array([t]), "lang": pa.array(["en"])}) for t in texts]
+    everything = np.full(1 << 12, 255, np.uint8)
+    scanned = [row["n"] for b in collocations._scan(iter(batches), [None, None, everything], 1, 3) for row in b.to_pylist()]
+    assert sorted(scanned) == [1, 1, 1, 3, 3, 4]
+    named = [row for b in collocations._name(iter(batches), (everything, everything), 3) for row in b.to_pylist()]
+    assert {(r["phrase"], r["n"]) for r in named} == {
+        ("", 7), ("one", 3), ("two", 4), ("one two", 3), ("two one", 1), ("one two one", 1), ("two one two", 1)}
+    assert len(named) == 7
